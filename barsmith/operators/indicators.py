@@ -197,3 +197,60 @@ def indicator_window_sweep(bars: DataFrame, pairs: Sequence[tuple[int, int]]) ->
         F.col("_v.sma").alias("sma"),
         F.col("_v.rangeratio").alias("rangeratio"),
     )
+
+
+def enrich_series_continuous(
+    bars: DataFrame, sma_bars: int = SMA_BARS, ratio_bars: int = RATIO_BARS
+) -> DataFrame:
+    """As :func:`enrich_series`, but a ticker's windows reach into earlier sessions.
+
+    A ticker's whole history is never gathered in one task.  Each session is
+    processed on its own, preceded by a halo: the newest ``keep - 1`` bars of
+    the sessions before it.  Halos are built from per-session tails (at most
+    ``keep - 1`` bars each), so only small rows cross the per-ticker step.
+    """
+    keep = max(sma_bars, ratio_bars)
+    capped = cap_minute_bars(bars, keep)
+    halo_len = keep - 1
+    cols = ["time", *PRICE_COLUMNS, _MINUTE_RANK]
+
+    # Newest halo_len bars of each session, newest first.
+    w_tail = Window.partitionBy(*SERIES_KEY).orderBy(
+        F.col("time").desc(), *_reverse_price_order(), F.col(_MINUTE_RANK).asc()
+    )
+    tails = capped.withColumn("_recency", F.row_number().over(w_tail)).where(F.col("_recency") <= halo_len)
+    per_session = tails.groupBy(*SERIES_KEY).agg(
+        F.collect_list(F.struct(F.col("session_date").alias("_src"), (-F.col("_recency")).alias("_seq"), *cols)).alias(
+            "_tail"
+        )
+    )
+    # Tails of up to halo_len earlier sessions always hold the halo: each session has a bar.
+    w_prev = Window.partitionBy("ticker").orderBy("session_date").rowsBetween(-halo_len, -1)
+    gathered = per_session.select(
+        "ticker", "session_date", F.flatten(F.collect_list("_tail").over(w_prev)).alias("_h")
+    )
+    ordered = F.array_sort(F.col("_h"))
+    size = F.size(ordered)
+    halo_arr = F.slice(ordered, F.greatest(size - (halo_len - 1), F.lit(1)), halo_len)
+    halo = gathered.where(F.size("_h") > 0).select(
+        "ticker", F.col("session_date").alias("_target"), F.explode(halo_arr).alias("_b")
+    ).select("ticker", "_target", "_b._src", *[F.col(f"_b.{c}").alias(c) for c in cols], F.lit(True).alias("_halo"))
+    own = capped.select(
+        "ticker",
+        F.col("session_date").alias("_target"),
+        F.col("session_date").alias("_src"),
+        *cols,
+        F.lit(False).alias("_halo"),
+    )
+    series = own.unionByName(halo)
+    key, minute = ["ticker", "_target"], ["_src", "time"]
+    out = _indicator_columns(series, [(sma_bars, ratio_bars)], key, minute)
+    emitted = out.where(~F.col("_halo") & on_grid("time") & (F.col(_MINUTE_RANK) <= ratio_bars))
+    return emitted.select(
+        F.col("ticker").alias("stock"),
+        F.col("_target").alias("session_date"),
+        "time",
+        *PRICE_COLUMNS,
+        mean_from_sum(F.col("_sum0_m"), F.col("_cnt0_m")).alias("sma21"),
+        guarded_ratio(F.col("high") - F.col("low"), F.col("_hh0_m") - F.col("_ll0_m")).alias("rangeratio21"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects; a cluster may override the sizes.
@@ -26,14 +28,21 @@ def build_session(app_name: str = "barsmith", master: str | None = None, **conf:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs keep their tables.
 
-    Jobs cut lineage and keep intermediate tables under it.  Raises when the
-    session names none: a machine-local folder would not survive executor loss.
+    Jobs cut lineage and keep intermediate and published tables under it.
+    When the session names none (a local run), a folder under the session's
+    warehouse directory is set as the checkpoint folder and used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_barsmith_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` inside the shared work folder."""
+    return f"{shared_work_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
