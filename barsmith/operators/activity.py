@@ -53,16 +53,22 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_active_tickers(snapshots: DataFrame) -> DataFrame:
-    """Distinct (snapshot_minute, ticker) updated in the UTC minute each snapshot was taken."""
+def snapshot_active_entries(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_minute, ticker) of every entry updated in the UTC minute its snapshot was taken.
+
+    Row-wise, so it serves batch and streaming frames; repeats are kept.
+    """
     entries = snapshot_entries(snapshots)
     taken_minute = minute_floor_from_micros(F.unix_micros(F.col("taken_at")))
     active = entries.where(
         (F.col("updated") > 0) & (minute_floor_from_nanos(F.col("updated")) == taken_minute)
     )
-    return active.select(
-        F.timestamp_seconds(taken_minute * 60).alias("snapshot_minute"), "ticker"
-    ).distinct()
+    return active.select(F.timestamp_seconds(taken_minute * 60).alias("snapshot_minute"), "ticker")
+
+
+def snapshot_active_tickers(snapshots: DataFrame) -> DataFrame:
+    """Distinct (snapshot_minute, ticker) updated in the UTC minute each snapshot was taken."""
+    return snapshot_active_entries(snapshots).distinct()
 
 
 def snapshot_vs_bar_activity(snapshots: DataFrame, bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
