@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import activity, asof, indicators, quality, rankings, reports
 from barsmith.plans import daily, publish, sinks
-from barsmith.schemas import ENRICHED, ENRICHED_COLUMNS, STORED_BARS
+from barsmith.functions.times import hhmm_to_epoch_ms
+from barsmith.schemas import BARS, STORED_BARS
 from barsmith.session import run_folder
-from barsmith.sources import csv_bars, payloads, tables, watchlist
+from barsmith.sources import csv_bars, payloads, snapshots, tables, watchlist
 
 # Defaults for the parameterised jobs.
 AS_OF_MINUTE = 1100
@@ -195,8 +196,6 @@ def ingest_day_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Daily payload load, written to the raw bar table (rerun-safe) and read back."""
     out = run_folder(spark, "raw_bars")
     bars = payloads.ingest_day_payloads(tables.read_payloads(spark, root), _symbols(spark, root))
-    from barsmith.schemas import BARS
-
     sinks.replace_sessions(bars, out, BARS)
     return sinks.read_table(spark, out, BARS)
 
@@ -224,20 +223,16 @@ def reconcile_payloads_with_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hhmm_to_epoch(spark: SparkSession, root: str) -> DataFrame:
-    from barsmith.functions.times import hhmm_to_epoch_ms
-
     pairs = _bars(spark, root).select("session_date", "time").distinct()
     return pairs.select("session_date", "time", hhmm_to_epoch_ms(F.col("session_date"), F.col("time")).alias("epoch_ms"))
 
 
 def load_bars_csv(spark: SparkSession, root: str) -> DataFrame:
     """CSV upload load: rejected files recorded, accepted bars appended, bars read back."""
-    from barsmith.schemas import BARS
-
     out = run_folder(spark, "csv_load")
     lines = tables.read_csv_lines(spark, root)
-    rejected = csv_bars.csv_rejected_files(lines)
-    sinks.append(rejected.withColumn("_all", F.lit(1)), os.path.join(out, "rejected_files"), rejected.withColumn("_all", F.lit(1)).schema, ["_all"])
+    rejected = csv_bars.csv_rejected_files(lines).withColumn("load_date", F.current_date())
+    sinks.append(rejected, os.path.join(out, "rejected_files"), rejected.schema, ["load_date"])
     sinks.append(csv_bars.load_bars_csv(lines), os.path.join(out, "raw_bars"), BARS)
     return sinks.read_table(spark, os.path.join(out, "raw_bars"), BARS)
 
@@ -248,10 +243,8 @@ def csv_rejected_files(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_active_bars(spark: SparkSession, root: str) -> DataFrame:
     """Payload bars of snapshot-active tickers, appended to the raw table and read back."""
-    from barsmith.sources.snapshots import ingest_active_bars as ingest
-
     out = run_folder(spark, "active_bars")
-    rows = ingest(tables.read_snapshots(spark, root), tables.read_payloads(spark, root))
+    rows = snapshots.ingest_active_bars(tables.read_snapshots(spark, root), tables.read_payloads(spark, root))
     schema = rows.schema
     sinks.append(rows, out, schema)
     return sinks.read_table(spark, out, schema).select(*[f.name for f in schema.fields])
@@ -298,5 +291,3 @@ def backfill_sessions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = (ENRICHED, ENRICHED_COLUMNS)
