@@ -2,7 +2,7 @@
 
 Each line is parsed with Spark's CSV parser (``from_csv``) against an
 explicit all-text schema, then checked field by field.  A file with any bad
-line is rejected whole: the per-file verdict is a map-side-combined
+line is rejected whole: the per-file decision is a map-side-combined
 aggregation, joined back to the lines (AQE splits a skewed, oversized file).
 """
 
