@@ -27,20 +27,30 @@ def arriving_bars(spark):
     late = dt.datetime(2024, 11, 15, 17, 0, tzinfo=UTC)
     rows.append(("RAMP", SESSION, 940, 1.0, 99.0, 0.5, 50.0, 1, late))
     rows.append(("RAMP", SESSION, 975, 1.0, 2.0, 0.5, 1.5, 1, late - dt.timedelta(hours=1)))
-    # Made-up closing bar a day later, so the watermark passes every deadline.
-    rows.append(("~end", dt.date(2024, 11, 16), 2300, None, None, None, None, None, dt.datetime(2024, 11, 16, 12, tzinfo=UTC)))
     return spark.createDataFrame(rows, STORED_BARS)
 
 
-def feed(spark, bars, build, start, folder, chunks=3):
+def closing_bar(spark):
+    """Made-up bar a day later and off the grid: it moves the watermark past every deadline."""
+    row = ("~end", dt.date(2024, 11, 16), 2300, None, None, None, None, None, dt.datetime(2024, 11, 16, 12, tzinfo=UTC))
+    return spark.createDataFrame([row], STORED_BARS)
+
+
+def feed(spark, rows, build, start, folder, chunks=3, order="received_at", closing=None):
+    """Replay ``rows`` in ``order`` as chunk files, restarting the query after the second.
+
+    ``closing`` rows are fed twice at the end: once to move the watermark and
+    once more so that a batch runs under it.
+    """
     inbox = os.path.join(folder, "inbox")
-    ordered = bars.withColumn("_k", F.ntile(chunks).over(Window.orderBy("received_at")))
+    ordered = rows.withColumn("_k", F.ntile(chunks).over(Window.orderBy(order)))
     parts = [ordered.where(F.col("_k") == i + 1).drop("_k") for i in range(chunks)]
-    parts.append(parts[-1])  # repeat the last chunk so one batch runs under the final watermark
+    if closing is not None:
+        parts += [closing, closing]
     os.makedirs(inbox, exist_ok=True)
 
     def begin():
-        stream = spark.readStream.schema(STORED_BARS).parquet(os.path.join(inbox, "*"))
+        stream = spark.readStream.schema(rows.schema).parquet(os.path.join(inbox, "*"))
         return start(build(stream), os.path.join(folder, "checkpoint"))
 
     query = begin()
@@ -57,7 +67,7 @@ def feed(spark, bars, build, start, folder, chunks=3):
 def test_enrich_stream_equals_batch_over_kept_bars(spark, workdir):
     bars = arriving_bars(spark)
     out = os.path.join(workdir, "out")
-    feed(spark, bars, enrich_stream, lambda s, c: start_parquet_sink(s, out, c, ["session_date"]), workdir)
+    feed(spark, bars, enrich_stream, lambda s, c: start_parquet_sink(s, out, c, ["session_date"]), workdir, closing=closing_bar(spark))
     got = Counter(map(tuple, spark.read.schema(ENRICHED).parquet(out).select(*ENRICHED.fieldNames()).collect()))
     kept = kept_bars(bars).drop("deadline_us", "received_at")
     want = Counter(map(tuple, enrich_series(kept).collect()))
@@ -67,8 +77,57 @@ def test_enrich_stream_equals_batch_over_kept_bars(spark, workdir):
 def test_sma_stream_equals_batch_over_kept_bars(spark, workdir):
     bars = arriving_bars(spark).where("ticker <> 'RAMP' or time < 945")
     out = os.path.join(workdir, "sma")
-    feed(spark, bars, sma_report_stream, lambda s, c: start_report_sink(s, out, c), workdir)
+    feed(spark, bars, sma_report_stream, lambda s, c: start_report_sink(s, out, c), workdir, closing=closing_bar(spark))
     got = Counter(map(tuple, read_report_lines(spark, out).collect()))
     kept = kept_bars(bars).drop("deadline_us", "received_at")
     want = Counter(map(tuple, sma_report(kept).collect()))
     assert got == want
+
+
+def test_payload_stream_replaces_refetched_bars(spark, workdir):
+    from barsmith.schemas import PAYLOADS
+    from barsmith.sources.payloads import ingest_day_payloads
+    from barsmith.streaming.payloads import read_stored_bars, start_payload_ingest
+
+    day = dt.date(2024, 11, 15)
+    t0 = 1731661200000
+
+    def bars(n, price):
+        return [(t0 + 60_000 * i, price, price + 1, price - 1, price, 10.0, None, None) for i in range(n)]
+
+    # Made-up fetches: AAA fetched three times (the middle one empty), BBB once.
+    rows = [
+        ("a1", "AAA", day, dt.datetime(2024, 11, 16, 6, tzinfo=UTC), "OK", True, bars(4, 10.0)),
+        ("b1", "BBB", day, dt.datetime(2024, 11, 16, 7, tzinfo=UTC), "OK", True, bars(3, 20.0)),
+        ("a2", "AAA", day, dt.datetime(2024, 11, 16, 8, tzinfo=UTC), "DELAYED", True, None),
+        ("a3", "AAA", day, dt.datetime(2024, 11, 16, 9, tzinfo=UTC), "OK", True, bars(2, 30.0)),
+    ]
+    pays = spark.createDataFrame(rows, PAYLOADS)
+    symbols = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
+    out = os.path.join(workdir, "raw")
+    feed(spark, pays, lambda s: s, lambda s, c: start_payload_ingest(s, symbols, out, c), workdir, chunks=4, order="fetched_at")
+    got = Counter(map(tuple, read_stored_bars(spark, out).collect()))
+    assert got == Counter(map(tuple, ingest_day_payloads(pays, symbols).collect()))
+    assert sorted(r[0] for r in got.elements()) == ["AAA", "AAA", "BBB", "BBB", "BBB"]
+
+
+def test_active_ticker_stream_records_each_minute_once(spark, workdir):
+    from barsmith.operators.activity import snapshot_active_tickers
+    from barsmith.schemas import SNAPSHOTS
+    from barsmith.streaming.snapshots import ACTIVE_TICKERS, active_tickers_stream
+
+    def page(i, minute, second, tickers):
+        taken = dt.datetime(2024, 11, 15, 16, minute, second, tzinfo=UTC)
+        nanos = int(taken.timestamp()) * 1_000_000_000
+        return (i, taken, [(t, nanos - 1_000_000_000, None) for t in tickers])
+
+    # Made-up snapshot pages: the same tickers repeat across pages of one minute.
+    pages = spark.createDataFrame(
+        [page(1, 0, 50, ["A", "B"]), page(2, 0, 55, ["B", "C"]), page(3, 1, 50, ["A"]), page(4, 1, 58, ["A", "A"]), page(5, 5, 50, ["Z"])],
+        SNAPSHOTS,
+    )
+    out = os.path.join(workdir, "active")
+    feed(spark, pages, active_tickers_stream, lambda s, c: start_parquet_sink(s, out, c, ["snapshot_date"]), workdir, chunks=4, order="taken_at")
+    got = Counter((r.snapshot_minute, r.ticker) for r in spark.read.schema(ACTIVE_TICKERS).parquet(out).collect())
+    want = Counter((r.snapshot_minute, r.ticker) for r in snapshot_active_tickers(pages).collect())
+    assert got == want and max(got.values()) == 1
