@@ -100,6 +100,12 @@ def validate_bars(stored: DataFrame) -> DataFrame:
     return judge_bars(stored).where(F.col("reason").isNotNull())
 
 
+def reason_counts(judged: DataFrame) -> DataFrame:
+    """Rows per quarantine reason (``clean`` for rows that break no rule)."""
+    reason = F.coalesce(F.col("reason"), F.lit("clean")).alias("reason")
+    return judged.groupBy(reason).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def clean_bars(stored: DataFrame) -> DataFrame:
     return judge_bars(stored).where(F.col("reason").isNull()).drop("reason")
 

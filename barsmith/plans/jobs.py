@@ -166,6 +166,11 @@ def validate_bars(spark: SparkSession, root: str) -> DataFrame:
     quarantine_schema = judged.schema
     sinks.append(judged.where(F.col("reason").isNull()).drop("reason"), clean_loc, STORED_BARS)
     sinks.append(judged.where(F.col("reason").isNotNull()), quarantine_loc, quarantine_schema)
+    counts = quality.reason_counts(sinks.read_table(spark, quarantine_loc, quarantine_schema))
+    counts = counts.unionByName(
+        sinks.read_table(spark, clean_loc, STORED_BARS).agg(F.lit("clean").alias("reason"), F.count(F.lit(1)).alias("rows"))
+    ).withColumn("checked_on", F.current_date())
+    sinks.append(counts, os.path.join(out, "reason_counts"), counts.schema, ["checked_on"])
     return sinks.read_table(spark, quarantine_loc, quarantine_schema).select(*[f.name for f in quarantine_schema.fields])
 
 
