@@ -34,7 +34,6 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 SERIES_KEY = ["ticker", "session_date"]
 
 _MINUTE_RANK = "_minute_rank"
-_POS = "_pos"
 
 
 def series_order(minute_cols: Sequence[str] = ("time",)) -> list[Column]:

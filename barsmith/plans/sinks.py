@@ -10,6 +10,9 @@ commit protocol:
 - ``replace_session``: static ``INSERT OVERWRITE ... PARTITION (session_date =
   D)``, which also empties a session that now has no rows.
 
+The overwrite mode is an option of the registered table, never a change to
+the session's settings, so concurrent jobs in one session do not interfere.
+
 A failed task is retried by Spark and a failed job leaves the old partitions
 in place, so reruns are the recovery path.  Reads use an explicit schema so
 partition values such as ``0700`` stay text.
@@ -17,17 +20,17 @@ partition values such as ``0700`` stay text.
 
 from __future__ import annotations
 
-import contextlib
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _table_name(location: str) -> str:
-    return "barsmith_" + hashlib.sha1(location.encode()).hexdigest()[:16]
+def _table_name(location: str, overwrite_mode: str) -> str:
+    digest = hashlib.sha1(f"{overwrite_mode}:{location}".encode()).hexdigest()[:16]
+    return f"barsmith_{overwrite_mode}_{digest}"
 
 
 def _ddl(schema: T.StructType, skip: Sequence[str] = ()) -> str:
@@ -40,33 +43,26 @@ def ensure_table(
     schema: T.StructType,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
+    overwrite_mode: str = "static",
 ) -> str:
-    """Register (once per session) an external table over ``location``."""
-    name = _table_name(location)
+    """Register (once per session) an external table over ``location``.
+
+    ``overwrite_mode`` is the table's own ``partitionOverwriteMode`` option, so
+    no session setting is changed: ``static`` replaces every partition that
+    matches the statement's partition spec, ``dynamic`` only those that
+    receive rows.  One folder may be registered under both modes.
+    """
+    name = _table_name(location, overwrite_mode)
     data = _ddl(schema, partition_cols)
-    parts = ", ".join(
-        f"`{c}` {schema[c].dataType.simpleString()}" for c in partition_cols
-    )
+    parts = ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in partition_cols)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({data}, {parts}) USING {fmt} "
+        f"OPTIONS (partitionOverwriteMode '{overwrite_mode}') "
         f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) LOCATION '{location}'"
     )
     return name
 
 
-@contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def _insert(
     df: DataFrame,
     location: str,
@@ -75,17 +71,16 @@ def _insert(
     overwrite: bool,
     static: dict[str, str] | None = None,
     fmt: str = "parquet",
+    overwrite_mode: str = "static",
 ) -> None:
     spark = df.sparkSession
-    name = ensure_table(spark, location, schema, partition_cols, fmt)
+    name = ensure_table(spark, location, schema, partition_cols, fmt, overwrite_mode)
     static = static or {}
     view = f"barsmith_rows_{uuid.uuid4().hex}"
     data_cols = [f.name for f in schema.fields if f.name not in partition_cols]
     dynamic_cols = [c for c in partition_cols if c not in static]
     df.select(*data_cols, *dynamic_cols).createOrReplaceTempView(view)
-    spec = ", ".join(
-        f"`{c}` = {static[c]}" if c in static else f"`{c}`" for c in partition_cols
-    )
+    spec = ", ".join(f"`{c}` = {static[c]}" if c in static else f"`{c}`" for c in partition_cols)
     cols = ", ".join(f"`{c}`" for c in [*data_cols, *dynamic_cols])
     verb = "INSERT OVERWRITE TABLE" if overwrite else "INSERT INTO TABLE"
     try:
@@ -94,9 +89,15 @@ def _insert(
         spark.catalog.dropTempView(view)
 
 
-def append(df: DataFrame, location: str, schema: T.StructType, partition_cols: Sequence[str] = ("session_date",)) -> None:
+def append(
+    df: DataFrame,
+    location: str,
+    schema: T.StructType,
+    partition_cols: Sequence[str] = ("session_date",),
+    fmt: str = "parquet",
+) -> None:
     """Append rows; existing partitions keep their rows."""
-    _insert(df.select(*[f.name for f in schema.fields]), location, schema, partition_cols, overwrite=False)
+    _insert(df.select(*[f.name for f in schema.fields]), location, schema, partition_cols, False, fmt=fmt)
 
 
 def replace_sessions(
@@ -107,8 +108,7 @@ def replace_sessions(
     fmt: str = "parquet",
 ) -> None:
     """Replace exactly the partitions that the new rows fall in; others stay."""
-    with _session_conf(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        _insert(df, location, schema, partition_cols, overwrite=True, fmt=fmt)
+    _insert(df, location, schema, partition_cols, True, fmt=fmt, overwrite_mode="dynamic")
 
 
 def replace_partition(
@@ -120,8 +120,7 @@ def replace_partition(
     fmt: str = "parquet",
 ) -> None:
     """Replace the partition named by ``static`` (SQL literals) wholly, even with no rows."""
-    with _session_conf(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"):
-        _insert(df, location, schema, partition_cols, overwrite=True, static=static, fmt=fmt)
+    _insert(df, location, schema, partition_cols, True, static=static, fmt=fmt, overwrite_mode="static")
 
 
 def replace_session(
