@@ -99,3 +99,21 @@ def load_bars_csv(csv_lines: DataFrame) -> DataFrame:
         F.col("f.volume").cast("bigint").alias("volume"),
     )
     return bars.select(*BAR_COLUMNS)
+
+
+def read_uploaded_files(spark, path: str) -> DataFrame:
+    """Uploaded CSV files as lines: (file_name, line_no, line), ready for the load.
+
+    Each file is read whole (``wholetext``) so that line numbers are exact, then
+    split into lines on executors; files are spread over tasks, so this suits
+    many upload-sized files.  ``file_name`` keeps the path from the
+    ``uploads/<session date>/`` folder on, which is where the load takes the
+    session date from.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"(uploads/.*)$", 1).alias("file_name"), "value"
+    )
+    # A final newline ends the last line rather than starting an empty one.
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
