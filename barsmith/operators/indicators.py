@@ -7,11 +7,12 @@ For bar ``b`` the SMA window is the last bar of b's minute and up to
 ``ratio_bars`` bars.  All bars of one minute share both values, and at most
 ``ratio_bars`` bars of one minute are emitted.
 
-Plan shape: a per-minute top-k (``WindowGroupLimit``, partial before the
-shuffle) bounds how many bars of one minute travel, so a minute holding a
-flood of repeats cannot pile onto one task.  Then one hash exchange on the
-series key feeds one sort and sliding row frames.  Sums use DECIMAL so the
-mean does not depend on summation order.
+Plan shape: a per-minute top-k (``WindowGroupLimit``, partial before a first
+shuffle on key and minute) bounds how many bars of one minute travel, so a
+minute holding a flood of repeats cannot pile onto one task.  A second hash
+exchange on the series key then feeds one sort and sliding row frames; every
+setting of the window lengths shares it.  Sums use DECIMAL so the mean does
+not depend on summation order.
 """
 
 from __future__ import annotations
