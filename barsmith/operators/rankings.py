@@ -31,10 +31,20 @@ def session_close_indicators(enriched: DataFrame) -> DataFrame:
 
 
 def first_n_bars(stored: DataFrame, n: int = VENDOR_PAGE_CAP) -> DataFrame:
-    """The first n bars of every (ticker, session_date) in series order, all columns."""
-    w = Window.partitionBy(*SERIES_KEY).orderBy(*series_order())
-    kept = stored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    return kept.drop("_r")
+    """The first n bars of every (ticker, session_date) in series order, all columns.
+
+    Exact copies are counted, not carried: rows are first grouped on every
+    column (combined map-side, so a pile of repeated rows shrinks before the
+    shuffle), a running count in series order decides how many copies of each
+    distinct row fit under the cap, and those copies are restored at the end.
+    """
+    cols = stored.columns
+    distinct_rows = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy(*SERIES_KEY).orderBy(*series_order()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_copies").over(w), F.lit(0))
+    kept = distinct_rows.select("*", F.least(F.col("_copies"), F.lit(n) - before).alias("_keep"))
+    kept = kept.where(F.col("_keep") > 0)
+    return kept.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_keep").cast("int"))).alias("_copy")).drop("_copy")
 
 
 def range_ratio_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -133,3 +133,24 @@ def test_later_bars_never_change_earlier_rows(spark):
     full = {tuple(r) for r in enrich_series(bars).where("time <= 945").collect()}
     cut = {tuple(r) for r in enrich_series(bars.where("time <= 945")).collect()}
     assert full == cut
+
+
+def test_first_n_bars_counts_repeats_and_keeps_order(spark):
+    from barsmith.operators.rankings import first_n_bars
+    from barsmith.schemas import STORED_BARS
+    import datetime as dt
+
+    at = dt.datetime(2024, 11, 15, 15, 0, tzinfo=dt.timezone.utc)
+    # Made-up bars: 5 exact copies at 930, then two more minutes; one null open sorts first.
+    rows = [("T", SESSION, 930, 1.0, 2.0, 0.5, 1.5, 10, at)] * 5
+    rows += [("T", SESSION, 931, None, 2.0, 0.5, 1.5, 10, at), ("T", SESSION, 931, 1.0, 2.0, 0.5, 1.5, 10, at)]
+    rows += [("T", SESSION, 932, 1.0, 2.0, 0.5, 1.5, 10, at), ("U", SESSION, 930, 1.0, 2.0, 0.5, 1.5, 1, at)]
+    bars = spark.createDataFrame(rows, STORED_BARS)
+
+    def got(k):
+        rows = [(r.ticker, r.time, r.open) for r in first_n_bars(bars, k).collect()]
+        return sorted(rows, key=lambda x: (x[0], x[1], x[2] is not None, x[2] or 0.0))
+
+    assert got(3) == [("T", 930, 1.0)] * 3 + [("U", 930, 1.0)]
+    assert got(6) == [("T", 930, 1.0)] * 5 + [("T", 931, None), ("U", 930, 1.0)]
+    assert len(got(100)) == len(rows)
