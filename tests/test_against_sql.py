@@ -74,3 +74,23 @@ def test_operator_matches_sql(spark, sql_path):
     got = bag(CASES[sql_path](spark, folder).collect())
     want = bag(duck(folder, sql_path))
     assert got == want
+
+
+def _all_statements():
+    found = []
+    for folder, _, files in os.walk(PKG):
+        for name in files:
+            if name.endswith(".sql"):
+                found.append(os.path.relpath(os.path.join(folder, name), PKG))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("sql_path", _all_statements())
+def test_job_matches_its_statement(spark, sql_path):
+    """Every statement shipped beside a job describes that job's result on sf0.01."""
+    from barsmith.plans import jobs
+
+    name = os.path.splitext(os.path.basename(sql_path))[0]
+    folder = sf_dir("sf0.01")
+    got = bag(getattr(jobs, name)(spark, folder).collect())
+    assert got == bag(duck(folder, sql_path))
