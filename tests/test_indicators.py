@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import enrich_series, indicator_window_sweep
 from barsmith.operators.reports import range_ratio_report, sma_report
-from tests.bars_fixture import SESSION, brute_force_enrich, golden_bars
+from tests.bars_fixture import GOLDEN_ROWS, SESSION, brute_force_enrich, golden_bars
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +154,43 @@ def test_first_n_bars_counts_repeats_and_keeps_order(spark):
     assert got(3) == [("T", 930, 1.0)] * 3 + [("U", 930, 1.0)]
     assert got(6) == [("T", 930, 1.0)] * 5 + [("T", 931, None), ("U", 930, 1.0)]
     assert len(got(100)) == len(rows)
+
+
+multi_session_bar = st.tuples(
+    st.sampled_from(["A", "B"]),
+    st.sampled_from([0, 1, 2]),
+    st.sampled_from([355, 400, 401, 459, 460, 1958, 1959]),
+    st.one_of(st.none(), st.sampled_from([1.0, 2.5])),
+    st.sampled_from([2.0, 3.5]),
+    st.one_of(st.none(), st.sampled_from([0.5, 1.0])),
+    st.sampled_from([1.25, 2.5, 0.0625]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(multi_session_bar, min_size=1, max_size=70))
+def test_continuous_windows_match_brute_force(spark, bars):
+    import datetime as dt
+
+    from barsmith.operators.indicators import enrich_series_continuous
+
+    days = [SESSION + dt.timedelta(days=d) for d in range(3)]
+    rows = [(t, days[d], tm, o, h, lo, c) for t, d, tm, o, h, lo, c in bars]
+    df = spark.createDataFrame(
+        [r + (1,) for r in rows],
+        "ticker STRING, session_date DATE, time INT, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT",
+    )
+    # One series per ticker: encode (session, minute) as a single sortable minute.
+    flat = [(t, None, days.index(d) * 10_000 + tm, o, h, lo, c) for t, d, tm, o, h, lo, c in rows]
+    want = Counter(
+        (t, days[m // 10_000], m % 10_000, o, h, lo, c, sma, ratio)
+        for t, _, m, o, h, lo, c, sma, ratio in brute_force_enrich(flat, grid=(0, 10**9))
+        if 400 <= m % 10_000 < 1959 and (m % 10_000) % 100 <= 59
+    )
+    assert Counter(map(tuple, enrich_series_continuous(df).collect())) == want
+
+
+def test_sweep_with_ratio_window_longer_than_sma(spark):
+    rows = [(t, SESSION, tm, float(o), float(h), float(lo), float(c)) for t, tm, o, h, lo, c, _ in GOLDEN_ROWS]
+    got = indicator_window_sweep(golden_bars(spark), [(2, 5)]).drop("sma_bars", "ratio_bars").collect()
+    assert Counter(map(tuple, got)) == Counter(brute_force_enrich(rows, sma_bars=2, ratio_bars=5))
