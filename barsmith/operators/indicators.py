@@ -116,12 +116,19 @@ def rolling_indicators(
     ratio_bars: int = RATIO_BARS,
     series_key: Sequence[str] = SERIES_KEY,
     minute_cols: Sequence[str] = ("time",),
+    cap_before_shuffle: bool = True,
 ) -> DataFrame:
     """Every kept bar with ``sma`` and ``rangeratio``, before any grid filter.
 
     Also keeps ``_minute_rank`` so callers can cap emitted bars per minute.
+    With ``cap_before_shuffle=False`` the bars are hash-partitioned on the
+    series key first and capped after that single shuffle: about a third
+    cheaper, but every repeat of a minute then travels to the key's task, so
+    use it only where the number of bars per minute is known to be small.
     """
     keep = max(sma_bars, ratio_bars)
+    if not cap_before_shuffle:
+        bars = bars.repartition(*series_key)
     capped = cap_minute_bars(bars, keep, series_key, minute_cols)
     out = _indicator_columns(capped, [(sma_bars, ratio_bars)], series_key, minute_cols)
     return out.select(
@@ -151,14 +158,15 @@ def enrich_series(
     ratio_bars: int = RATIO_BARS,
     grid_start: int = GRID_START,
     grid_end: int = GRID_END,
+    cap_before_shuffle: bool = True,
 ) -> DataFrame:
     """Bars on the grid with their 21-bar SMA and 20-bar range ratio.
 
     Bars off the grid (before 04:00, at 19:59 and later, bad minutes) still
     fill windows but get no row.  At most ``ratio_bars`` bars of one minute
-    are emitted.
+    are emitted.  ``cap_before_shuffle`` is explained in :func:`rolling_indicators`.
     """
-    rolled = rolling_indicators(bars, sma_bars, ratio_bars)
+    rolled = rolling_indicators(bars, sma_bars, ratio_bars, cap_before_shuffle=cap_before_shuffle)
     emitted = rolled.where(on_grid("time", grid_start, grid_end) & (F.col(_MINUTE_RANK) <= ratio_bars))
     return project_enriched(emitted).select(*ENRICHED_COLUMNS)
 

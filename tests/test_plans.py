@@ -22,3 +22,12 @@ def test_as_of_filter_reaches_the_scan(spark):
     plan = plan_text(sma_as_of(tables.read_bars(spark, sf_dir("sf0.001")), 1100))
     assert "PushedFilters: [IsNotNull(time), LessThanOrEqual(time,1100)]" in plan
     assert "ReadSchema: struct<ticker:string,session_date:date,time:int,open:double,high:double,low:double,close:double>" in plan
+
+
+def test_single_shuffle_variant_gives_the_same_rows(spark):
+    from collections import Counter
+
+    bars = tables.read_bars(spark, sf_dir("sf0.001"))
+    single = enrich_series(bars, cap_before_shuffle=False)
+    assert plan_text(single).count("Exchange hashpartitioning") == 1
+    assert Counter(map(tuple, single.collect())) == Counter(map(tuple, enrich_series(bars).collect()))
