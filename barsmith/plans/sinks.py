@@ -20,6 +20,7 @@ partition values such as ``0700`` stay text.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Sequence
@@ -33,6 +34,11 @@ def _table_name(location: str, overwrite_mode: str) -> str:
     return f"barsmith_{overwrite_mode}_{digest}"
 
 
+def _sql_text(value: str) -> str:
+    """Escape a value for a single-quoted SQL string literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _ddl(schema: T.StructType, skip: Sequence[str] = ()) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
 
@@ -58,7 +64,8 @@ def ensure_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({data}, {parts}) USING {fmt} "
         f"OPTIONS (partitionOverwriteMode '{overwrite_mode}') "
-        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) LOCATION '{location}'"
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) "
+        f"LOCATION '{_sql_text(location)}'"
     )
     return name
 
@@ -131,6 +138,7 @@ def replace_session(
     partition_cols: Sequence[str] = ("session_date",),
 ) -> None:
     """Replace session ``session_date`` wholly (all sub-partitions), even with no rows."""
+    session_date = dt.date.fromisoformat(str(session_date)).isoformat()
     rows = df.where(df["session_date"] == session_date)
     replace_partition(rows, location, schema, {"session_date": f"DATE'{session_date}'"}, partition_cols)
 
