@@ -194,3 +194,28 @@ def test_sweep_with_ratio_window_longer_than_sma(spark):
     rows = [(t, SESSION, tm, float(o), float(h), float(lo), float(c)) for t, tm, o, h, lo, c, _ in GOLDEN_ROWS]
     got = indicator_window_sweep(golden_bars(spark), [(2, 5)]).drop("sma_bars", "ratio_bars").collect()
     assert Counter(map(tuple, got)) == Counter(brute_force_enrich(rows, sma_bars=2, ratio_bars=5))
+
+
+@pytest.mark.parametrize("minute", [400, 930, 1100, 1559, 1958])
+def test_enrichment_at_a_minute_equals_the_series_rows(spark, minute):
+    from barsmith.operators.asof import enrich_as_of
+    from barsmith.sources.tables import read_bars
+    from tests.conftest import sf_dir
+
+    bars = read_bars(spark, sf_dir("sf0.01"))
+    series = enrich_series(bars).where(F.col("time") == minute)
+    assert Counter(map(tuple, enrich_as_of(bars, minute).collect())) == Counter(map(tuple, series.collect()))
+
+
+def test_valid_bars_give_ratios_between_zero_and_one(spark):
+    from barsmith.sources.tables import read_bars
+    from tests.conftest import sf_dir
+
+    bars = read_bars(spark, sf_dir("sf0.01"))
+    clean_keys = bars.groupBy("ticker", "session_date").agg(
+        F.min(F.when(F.col("high") >= F.col("low"), 1).otherwise(0)).alias("ok"),
+        F.count(F.when(F.col("high").isNull() | F.col("low").isNull(), 1)).alias("nulls"),
+    ).where("ok = 1 AND nulls = 0")
+    valid = bars.join(clean_keys.select("ticker", "session_date"), ["ticker", "session_date"], "left_semi")
+    out = enrich_series(valid).agg(F.min("rangeratio21"), F.max("rangeratio21"), F.count("*")).first()
+    assert out[2] > 0 and 0.0 <= out[0] and out[1] <= 1.0
