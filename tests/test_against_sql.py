@@ -94,3 +94,14 @@ def test_job_matches_its_statement(spark, sql_path):
     folder = sf_dir("sf0.01")
     got = bag(getattr(jobs, name)(spark, folder).collect())
     assert got == bag(duck(folder, sql_path))
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no copy of the tables with nulls and repeats")
+@pytest.mark.parametrize("sql_path", sorted(CASES))
+def test_operator_matches_sql_on_dirty_rows(spark, sql_path):
+    """The same statements on a copy of the tables with nulls, repeated rows and repeated keys."""
+    got = bag(CASES[sql_path](spark, ODD).collect())
+    assert got == bag(duck(ODD, sql_path))
