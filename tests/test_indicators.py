@@ -219,3 +219,17 @@ def test_valid_bars_give_ratios_between_zero_and_one(spark):
     valid = bars.join(clean_keys.select("ticker", "session_date"), ["ticker", "session_date"], "left_semi")
     out = enrich_series(valid).agg(F.min("rangeratio21"), F.max("rangeratio21"), F.count("*")).first()
     assert out[2] > 0 and 0.0 <= out[0] and out[1] <= 1.0
+
+
+def test_a_flood_of_repeats_in_one_minute(spark):
+    # Made-up flood: 200,000 identical bars in one minute among ordinary ones.
+    flood = spark.range(200_000).select(
+        F.lit("HOT").alias("ticker"), F.lit(SESSION).alias("session_date"), F.lit(1000).alias("time"),
+        F.lit(5.0).alias("open"), F.lit(6.0).alias("high"), F.lit(4.0).alias("low"), F.lit(5.5).alias("close"),
+        F.lit(1).cast("bigint").alias("volume"),
+    ).repartition(16)
+    bars = golden_bars(spark).unionByName(flood)
+    out = enrich_series(bars)
+    hot = out.where("stock = 'HOT'").collect()
+    assert len(hot) == 20 and {(r.sma21, r.rangeratio21) for r in hot} == {(5.5, 1.0)}
+    assert out.where("stock <> 'HOT'").count() == enrich_series(golden_bars(spark)).count()
