@@ -42,46 +42,57 @@ def _symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_series(spark: SparkSession, root: str) -> DataFrame:
+    """Grid bars with their 21-bar SMA and 20-bar range ratio."""
     return indicators.enrich_series(_bars(spark, root))
 
 
 def enrich_series_continuous(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment whose windows reach back into earlier sessions of a ticker."""
     return indicators.enrich_series_continuous(_bars(spark, root))
 
 
 def indicator_window_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment for several (SMA, ratio) window lengths side by side."""
     return indicators.indicator_window_sweep(_bars(spark, root), SWEEP_PAIRS)
 
 
 def sma_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker-session's 21-bar SMA as of 11:00."""
     return asof.sma_as_of(_bars(spark, root), AS_OF_MINUTE)
 
 
 def range_ratio_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Range ratio at 11:00 of the tickers that traded in that minute."""
     return asof.range_ratio_as_of(_bars(spark, root), AS_OF_MINUTE)
 
 
 def enrich_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched rows of the bars at 11:00, from bars up to 11:00 only."""
     return asof.enrich_as_of(_bars(spark, root), AS_OF_MINUTE)
 
 
 def range_ratio_all_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Range ratio of each ticker-session's newest bar up to 11:00."""
     return asof.range_ratio_all_as_of(_bars(spark, root), AS_OF_MINUTE)
 
 
 def session_close_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker-session's enriched rows at its last emitted minute."""
     return rankings.session_close_indicators(indicators.enrich_series(_bars(spark, root)))
 
 
 def top_range_ratio_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per grid minute, the bars with the ten largest range ratios (ties kept)."""
     return rankings.top_range_ratio_by_minute(indicators.enrich_series(_bars(spark, root)), TOP_K)
 
 
 def range_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile ratio per session."""
     return rankings.range_ratio_quantiles(indicators.enrich_series(_bars(spark, root)))
 
 
 def first_n_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The first bars of each ticker-session up to the vendor page size."""
     return rankings.first_n_bars(tables.read_minute_bars(spark, root))
 
 
@@ -99,18 +110,22 @@ def enrich_all_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sma_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dense daily SMA report lines."""
     return reports.sma_report(_bars(spark, root))
 
 
 def range_ratio_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse daily range-ratio report lines."""
     return reports.range_ratio_report(_bars(spark, root))
 
 
 def carry_forward_close(spark: SparkSession, root: str) -> DataFrame:
+    """Dense minute grid carrying each ticker's latest close forward."""
     return reports.carry_forward_close(_bars(spark, root))
 
 
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Both reports written as per-session text files and read back."""
     out = run_folder(spark, "reports")
     bars = _bars(spark, root)
     publish.write_reports(reports.sma_report(bars), reports.range_ratio_report(bars), out)
@@ -130,10 +145,12 @@ def active_tickers_by_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_ticker_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tickers and bars per grid minute."""
     return activity.active_ticker_counts(_bars(spark, root))
 
 
 def approx_active_ticker_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct ticker count per grid minute."""
     return activity.approx_active_ticker_counts(_bars(spark, root))
 
 
@@ -148,6 +165,7 @@ def snapshot_active_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_vs_bar_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot minute, active tickers by snapshots, by bars and by both."""
     return activity.snapshot_vs_bar_activity(tables.read_snapshots(spark, root), _bars(spark, root))
 
 
@@ -155,6 +173,7 @@ def snapshot_vs_bar_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker-session counts of repeats, crossed bars, nulls, bad minutes and late bars."""
     return quality.bar_quality_audit(tables.read_minute_bars(spark, root))
 
 
@@ -175,14 +194,17 @@ def validate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that arrived more than ten minutes after their minute ended."""
     return quality.late_bars(tables.read_minute_bars(spark, root))
 
 
 def session_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker-session grid coverage and longest silence."""
     return quality.session_coverage(_bars(spark, root))
 
 
 def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Listed symbols without bars and traded symbols not listed."""
     return quality.watchlist_coverage(_symbols(spark, root), _bars(spark, root))
 
 
@@ -190,10 +212,12 @@ def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """The clean set of watchlist symbols."""
     return _symbols(spark, root)
 
 
 def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every vendor payload element as one row, unfiltered."""
     return payloads.flatten_payloads(tables.read_payloads(spark, root))
 
 
@@ -206,28 +230,34 @@ def ingest_day_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_triage(spark: SparkSession, root: str) -> DataFrame:
+    """For every vendor response, whether the daily load uses it and why not."""
     return payloads.payload_triage(tables.read_payloads(spark, root), _symbols(spark, root))
 
 
 def lookup_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed symbol's payload bar at one local minute of one day."""
     return payloads.lookup_minute_bars(
         tables.read_payloads(spark, root), _symbols(spark, root), SESSION_DATE, LOOKUP_MINUTE
     )
 
 
 def epoch_to_local_hhmm(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload element's start as four-digit New York HHMM text."""
     return payloads.epoch_to_local_hhmm(tables.read_payloads(spark, root))
 
 
 def utc_date_rollover_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Payload elements whose UTC date differs from the requested day."""
     return payloads.utc_date_rollover_bars(tables.read_payloads(spark, root))
 
 
 def reconcile_payloads_with_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Minute-by-minute comparison of payload bars with stored bars."""
     return payloads.reconcile_payloads_with_stored(tables.read_payloads(spark, root), _bars(spark, root))
 
 
 def hhmm_to_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Epoch milliseconds of every stored (session date, HHMM) in New York time."""
     pairs = _bars(spark, root).select("session_date", "time").distinct()
     return pairs.select("session_date", "time", hhmm_to_epoch_ms(F.col("session_date"), F.col("time")).alias("epoch_ms"))
 
@@ -243,6 +273,7 @@ def load_bars_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded CSV files the load rejects, with the first bad line and reason."""
     return csv_bars.csv_rejected_files(tables.read_csv_lines(spark, root))
 
 
@@ -259,6 +290,7 @@ def ingest_active_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Listed symbols' enriched rows published per (session, symbol) and read back."""
     out = run_folder(spark, "per_ticker")
     publish.write_per_ticker(indicators.enrich_series(_bars(spark, root)), _symbols(spark, root), out)
     return publish.read_per_ticker(spark, out)
@@ -276,6 +308,7 @@ def ticker_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_session_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job for one session, returning the enriched rows it published."""
     return daily.daily_session_run(
         spark,
         tables.read_payloads(spark, root),
@@ -286,6 +319,7 @@ def daily_session_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job over a date range, resumable, returning the enriched rows."""
     return daily.backfill_sessions(
         spark,
         tables.read_payloads(spark, root),
