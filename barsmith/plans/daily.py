@@ -84,10 +84,13 @@ def daily_session_run(
     day = F.col("session_date") == F.lit(session_date).cast("date")
     symbols = scan_watchlist(watchlist_lines)
 
-    reload_session(day_bars(payloads, symbols, session_date, tz), layout.raw, session_date)
+    # Files sorted by symbol and minute let readers skip row groups by their statistics.
+    bars = day_bars(payloads, symbols, session_date, tz).sortWithinPartitions("ticker", "time")
+    reload_session(bars, layout.raw, session_date)
     raw_day = sinks.read_table(spark, layout.raw, BARS).where(day)
 
-    sinks.replace_session(enrich_series(raw_day), layout.enriched, ENRICHED, session_date)
+    enriched = enrich_series(raw_day).sortWithinPartitions("stock", "time")
+    sinks.replace_session(enriched, layout.enriched, ENRICHED, session_date)
     published = sinks.read_table(spark, layout.enriched, ENRICHED).where(day).select(*ENRICHED_COLUMNS)
 
     write_per_ticker(published, symbols, layout.per_ticker, session_date)
