@@ -1,6 +1,5 @@
 -- Enriched grid bars for the window settings (9, 8), (21, 20) and (50, 49).
-WITH settings(n, k) AS (VALUES (9, 8), (21, 20), (50, 49)),
-b AS (
+WITH b AS (
     SELECT ticker, session_date, time, open, high, low, close,
            row_number() OVER (
                PARTITION BY ticker, session_date
@@ -11,16 +10,35 @@ b AS (
 m AS (SELECT *, max(pos) OVER (PARTITION BY ticker, session_date, time) AS last_pos FROM b),
 ends AS (SELECT DISTINCT ticker, session_date, time, last_pos FROM m),
 ind AS (
-    SELECT s.n, s.k, e.ticker, e.session_date, e.time,
-           sum(CASE WHEN x.pos > e.last_pos - s.n THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
-           count(CASE WHEN x.pos > e.last_pos - s.n THEN x.close END) AS close_n,
-           max(CASE WHEN x.pos > e.last_pos - s.k THEN x.high END) AS hh,
-           min(CASE WHEN x.pos > e.last_pos - s.k THEN x.low END) AS ll
-    FROM settings s
-    CROSS JOIN ends e
+    SELECT 9 AS n, 8 AS k, e.ticker, e.session_date, e.time,
+           sum(CASE WHEN x.pos > e.last_pos - 9 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           count(CASE WHEN x.pos > e.last_pos - 9 THEN x.close END) AS close_n,
+           max(CASE WHEN x.pos > e.last_pos - 8 THEN x.high END) AS hh,
+           min(CASE WHEN x.pos > e.last_pos - 8 THEN x.low END) AS ll
+    FROM ends e
     JOIN b x ON x.ticker = e.ticker AND x.session_date = e.session_date
-            AND x.pos > e.last_pos - greatest(s.n, s.k) AND x.pos <= e.last_pos
-    GROUP BY s.n, s.k, e.ticker, e.session_date, e.time
+            AND x.pos > e.last_pos - 9 AND x.pos <= e.last_pos
+    GROUP BY e.ticker, e.session_date, e.time
+    UNION ALL
+    SELECT 21 AS n, 20 AS k, e.ticker, e.session_date, e.time,
+           sum(CASE WHEN x.pos > e.last_pos - 21 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           count(CASE WHEN x.pos > e.last_pos - 21 THEN x.close END) AS close_n,
+           max(CASE WHEN x.pos > e.last_pos - 20 THEN x.high END) AS hh,
+           min(CASE WHEN x.pos > e.last_pos - 20 THEN x.low END) AS ll
+    FROM ends e
+    JOIN b x ON x.ticker = e.ticker AND x.session_date = e.session_date
+            AND x.pos > e.last_pos - 21 AND x.pos <= e.last_pos
+    GROUP BY e.ticker, e.session_date, e.time
+    UNION ALL
+    SELECT 50 AS n, 49 AS k, e.ticker, e.session_date, e.time,
+           sum(CASE WHEN x.pos > e.last_pos - 50 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           count(CASE WHEN x.pos > e.last_pos - 50 THEN x.close END) AS close_n,
+           max(CASE WHEN x.pos > e.last_pos - 49 THEN x.high END) AS hh,
+           min(CASE WHEN x.pos > e.last_pos - 49 THEN x.low END) AS ll
+    FROM ends e
+    JOIN b x ON x.ticker = e.ticker AND x.session_date = e.session_date
+            AND x.pos > e.last_pos - 50 AND x.pos <= e.last_pos
+    GROUP BY e.ticker, e.session_date, e.time
 )
 SELECT i.n AS sma_bars, i.k AS ratio_bars, m.ticker AS stock, m.session_date, m.time,
        m.open, m.high, m.low, m.close,

@@ -131,3 +131,18 @@ def test_active_ticker_stream_records_each_minute_once(spark, workdir):
     got = Counter((r.snapshot_minute, r.ticker) for r in spark.read.schema(ACTIVE_TICKERS).parquet(out).collect())
     want = Counter((r.snapshot_minute, r.ticker) for r in snapshot_active_tickers(pages).collect())
     assert got == want and max(got.values()) == 1
+
+
+def test_enrich_stream_with_a_flood_of_repeats(spark, workdir):
+    bars = arriving_bars(spark)
+    first = bars.where("ticker = 'GAP' AND time = 1001")
+    # Made-up flood: the same GAP bar delivered 5,000 times.
+    flood = first.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_n")
+    stream_in = bars.unionByName(flood)
+    out = os.path.join(workdir, "out")
+    feed(spark, stream_in, enrich_stream, lambda s, c: start_parquet_sink(s, out, c, ["session_date"]), workdir,
+         closing=closing_bar(spark))
+    got = Counter(map(tuple, spark.read.schema(ENRICHED).parquet(out).select(*ENRICHED.fieldNames()).collect()))
+    kept = kept_bars(stream_in).drop("deadline_us", "received_at")
+    assert got == Counter(map(tuple, enrich_series(kept).collect()))
+    assert sum(n for row, n in got.items() if row[0] == "GAP" and row[2] == 1001) == 20
