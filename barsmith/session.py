@@ -18,6 +18,19 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    The windows shuffle roughly the bytes they scan, so sizing from the input
+    keeps each sort and window buffer near the target; AQE then coalesces
+    partitions that turn out small.
+    """
+    return max(1, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(app_name: str = "barsmith", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the library's defaults; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)

@@ -31,3 +31,11 @@ def test_single_shuffle_variant_gives_the_same_rows(spark):
     single = enrich_series(bars, cap_before_shuffle=False)
     assert plan_text(single).count("Exchange hashpartitioning") == 1
     assert Counter(map(tuple, single.collect())) == Counter(map(tuple, enrich_series(bars).collect()))
+
+
+def test_shuffle_partitions_follow_input_size():
+    from barsmith.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(128 * 1024 * 1024) == 1
+    assert shuffle_partitions_for(100 * 1024**4) == 800 * 1024
