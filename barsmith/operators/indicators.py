@@ -7,12 +7,14 @@ For bar ``b`` the SMA window is the last bar of b's minute and up to
 ``ratio_bars`` bars.  All bars of one minute share both values, and at most
 ``ratio_bars`` bars of one minute are emitted.
 
+Means are exact: closes are summed as integer millionths, and the sum is
+divided once, so the result does not depend on summation order.
+
 Plan shape: a per-minute top-k (``WindowGroupLimit``, partial before a first
 shuffle on key and minute) bounds how many bars of one minute travel, so a
 minute holding a flood of repeats cannot pile onto one task.  A second hash
 exchange on the series key then feeds one sort and sliding row frames; every
-setting of the window lengths shares it.  Sums use DECIMAL so the mean does
-not depend on summation order.
+setting of the window lengths shares it.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from barsmith.schemas import ENRICHED_COLUMNS
 SMA_BARS = 21
 RATIO_BARS = 20
 
-# Closes are summed as exact decimals; six places cover every listed price.
-SUM_TYPE = "decimal(18,6)"
+# Closes are summed as whole millionths in 64-bit integers: exact and independent of the
+# order of summation, and faster in window frames than decimals.  Six places cover every
+# listed price (two decimals at 1 and above, up to four below).
+PRICE_SCALE = 1_000_000
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 SERIES_KEY = ["ticker", "session_date"]
@@ -63,9 +67,14 @@ def cap_minute_bars(
     return bars.withColumn(_MINUTE_RANK, F.row_number().over(w)).where(F.col(_MINUTE_RANK) <= keep)
 
 
+def close_units(col: str = "close") -> Column:
+    """A price as whole millionths (BIGINT); null stays null."""
+    return F.round(F.col(col) * F.lit(float(PRICE_SCALE))).cast("bigint")
+
+
 def _sma_expr(frame: Window, n: int) -> tuple[Column, Column]:
     f = frame.rowsBetween(-(n - 1), 0)
-    total = F.sum(F.col("close").cast(SUM_TYPE)).over(f)
+    total = F.sum(close_units()).over(f)
     count = F.count("close").over(f)
     return total, count
 
@@ -76,8 +85,8 @@ def guarded_ratio(bar_range: Column, span: Column) -> Column:
 
 
 def mean_from_sum(total: Column, count: Column) -> Column:
-    """Decimal sum over a count as a double; null when nothing was counted."""
-    return F.when(count > 0, total.cast("double") / count)
+    """A sum of millionths over a count, as a double; null when nothing was counted."""
+    return F.when(count > 0, total.cast("double") / F.lit(float(PRICE_SCALE)) / count)
 
 
 def _indicator_columns(
