@@ -13,8 +13,10 @@ commit protocol:
 The overwrite mode is an option of the registered table, never a change to
 the session's settings, so concurrent jobs in one session do not interfere.
 
-A failed task is retried by Spark and a failed job leaves the old partitions
-in place, so reruns are the recovery path.  Reads use an explicit schema so
+A failed task is retried by Spark.  Dynamic replacement stages new files and
+swaps partitions at commit; static replacement clears the partition before
+writing, so a job that fails outright is repaired by rerunning it, which is
+safe because every replacing write is idempotent.  Reads use an explicit schema so
 partition values such as ``0700`` stay text.
 """
 
