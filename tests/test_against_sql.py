@@ -1,4 +1,9 @@
-"""Each operator against its DuckDB statement on the sf0.01 tables."""
+"""Jobs and operators against their DuckDB statements.
+
+Every statement shipped beside a job is checked against that job on the sf0.01
+tables; the operators are checked once more on a copy of the tables with nulls,
+repeated rows and repeated keys.
+"""
 
 import math
 import os
@@ -68,14 +73,6 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("sql_path", sorted(CASES))
-def test_operator_matches_sql(spark, sql_path):
-    folder = sf_dir("sf0.01")
-    got = bag(CASES[sql_path](spark, folder).collect())
-    want = bag(duck(folder, sql_path))
-    assert got == want
-
-
 def _all_statements():
     found = []
     for folder, _, files in os.walk(PKG):
