@@ -153,6 +153,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Delete a staging folder that the calling job created in this run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a published table back by path with its declared schema and column order."""
     return spark.read.schema(schema).parquet(location).select(*[f.name for f in schema.fields])
