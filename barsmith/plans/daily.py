@@ -20,7 +20,7 @@ from barsmith.operators.indicators import enrich_series
 from barsmith.operators.reports import range_ratio_report_from_enriched, sma_report
 from barsmith.plans import sinks
 from barsmith.plans.publish import write_per_ticker, write_reports
-from barsmith.schemas import BARS, ENRICHED, ENRICHED_COLUMNS
+from barsmith.schemas import BARS, ENRICHED, ENRICHED_COLUMNS, PAYLOADS
 from barsmith.sources.payloads import ingest_day_payloads
 from barsmith.sources.watchlist import scan_watchlist
 
@@ -58,6 +58,10 @@ class Layout:
     def progress(self) -> str:
         return os.path.join(self.root, "finished_sessions")
 
+    @property
+    def staged_payloads(self) -> str:
+        return os.path.join(self.root, "staged_payloads")
+
 
 def day_bars(payloads: DataFrame, symbols: DataFrame, session_date: str, tz: str = "UTC") -> DataFrame:
     """Bars of session D from payloads requested for D; bars of other days are left out."""
@@ -133,13 +137,21 @@ def backfill_sessions(
     layout = Layout(root)
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     in_range = (F.col("query_date") >= lo) & (F.col("query_date") <= hi)
-    # One row per requested day: a short list of dates, not data.
-    days = [r.query_date for r in payloads.where(in_range).select("query_date").distinct().orderBy("query_date").collect()]
     done = finished_sessions(spark, layout)
+    # The range's payloads are staged once, partitioned by requested day, so each
+    # day's run reads only its own partition instead of scanning every payload.
+    pending = payloads.where(in_range & ~F.col("query_date").isin(sorted(done)))
+    sinks.replace_sessions(pending, layout.staged_payloads, PAYLOADS, ["query_date"])
+    if sinks.path_exists(spark, layout.staged_payloads):
+        staged = sinks.read_table(spark, layout.staged_payloads, PAYLOADS)
+    else:
+        staged = spark.createDataFrame([], PAYLOADS)
+    # One row per requested day: a short list of dates, not data.
+    days = [r.query_date for r in staged.where(in_range).select("query_date").distinct().orderBy("query_date").collect()]
     for day in days:
         if day in done:
             continue
-        daily_session_run(spark, payloads, watchlist_lines, day.isoformat(), root, tz)
+        daily_session_run(spark, staged, watchlist_lines, day.isoformat(), root, tz)
         record_finished(spark, layout, day)
     if not sinks.path_exists(spark, layout.enriched):
         return spark.createDataFrame([], ENRICHED)
