@@ -2,6 +2,10 @@
 
 Each reads new files from a landing folder as they appear, in arrival order,
 and appends to a file sink whose checkpoint makes restarts exactly-once.
+
+Stateful jobs keep their state in ``spark.sql.shuffle.partitions`` partitions,
+fixed when the checkpoint is first created: size it to the number of
+(ticker, session) keys a micro-batch touches, not to the batch's bytes.
 """
 
 from __future__ import annotations
