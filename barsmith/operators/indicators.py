@@ -61,8 +61,11 @@ def cap_minute_bars(
     Adds ``_minute_rank``: 1 for the minute's last bar, 2 for the one before
     it, and so on.  Bars further back in a minute can never reach a window
     that ends at a minute's last bar, so dropping them changes no result.
-    Spark plans this as a partial top-k before the shuffle.
+    Spark plans this as a partial top-k before the shuffle (for ``keep`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default).
     """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
     w = Window.partitionBy(*series_key, *minute_cols).orderBy(*_reverse_price_order())
     return bars.withColumn(_MINUTE_RANK, F.row_number().over(w)).where(F.col(_MINUTE_RANK) <= keep)
 
@@ -135,6 +138,8 @@ def rolling_indicators(
     cheaper, but every repeat of a minute then travels to the key's task, so
     use it only where the number of bars per minute is known to be small.
     """
+    if sma_bars < 1 or ratio_bars < 1:
+        raise ValueError("window lengths must be at least 1")
     keep = max(sma_bars, ratio_bars)
     if not cap_before_shuffle:
         bars = bars.repartition(*series_key)
