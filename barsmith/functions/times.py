@@ -80,11 +80,22 @@ def minute_end(session_date: str | Column, time: str | Column, tz: str = MARKET_
     return wall_instant(session_date, time, tz) + F.expr("INTERVAL 1 MINUTE")
 
 
-def minute_floor_from_micros(micros: Column) -> Column:
-    """Whole minutes since the epoch from epoch microseconds (floor)."""
-    return F.floor(micros / F.lit(60_000_000))
+def floor_div(column: str, divisor: int) -> Column:
+    """Exact floor division of a BIGINT column by a positive integer.
+
+    Epoch nanoseconds (about 1.7e18) exceed a double's 53-bit mantissa, so a
+    division through doubles can move an instant 1 ns before a minute into
+    the next minute; this stays in 64-bit integer arithmetic.
+    """
+    d = int(divisor)
+    return F.expr(f"(`{column}` - pmod(`{column}`, {d})) div {d}")
+
+
+def minute_floor_from_micros(column: str) -> Column:
+    """Whole minutes since the epoch from an epoch-microsecond BIGINT column (floor)."""
+    return floor_div(column, 60_000_000)
 
 
-def minute_floor_from_nanos(nanos: Column) -> Column:
-    """Whole minutes since the epoch from epoch nanoseconds (floor)."""
-    return F.floor(nanos / F.lit(60_000_000_000))
+def minute_floor_from_nanos(column: str) -> Column:
+    """Whole minutes since the epoch from an epoch-nanosecond BIGINT column (floor)."""
+    return floor_div(column, 60_000_000_000)

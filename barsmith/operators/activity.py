@@ -58,11 +58,9 @@ def snapshot_active_entries(snapshots: DataFrame) -> DataFrame:
 
     Row-wise, so it serves batch and streaming frames; repeats are kept.
     """
-    entries = snapshot_entries(snapshots)
-    taken_minute = minute_floor_from_micros(F.unix_micros(F.col("taken_at")))
-    active = entries.where(
-        (F.col("updated") > 0) & (minute_floor_from_nanos(F.col("updated")) == taken_minute)
-    )
+    entries = snapshot_entries(snapshots).withColumn("_taken_us", F.unix_micros(F.col("taken_at")))
+    taken_minute = minute_floor_from_micros("_taken_us")
+    active = entries.where((F.col("updated") > 0) & (minute_floor_from_nanos("updated") == taken_minute))
     return active.select(F.timestamp_seconds(taken_minute * 60).alias("snapshot_minute"), "ticker")
 
 

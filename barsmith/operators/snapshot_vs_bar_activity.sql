@@ -1,10 +1,10 @@
 -- Per snapshot minute: tickers active in snapshots, with stored bars in that minute, and in both.
 WITH e AS (SELECT taken_at, unnest(tickers) AS x FROM market_snapshots),
 snap AS (
-    SELECT DISTINCT make_timestamp(CAST(floor(epoch_us(taken_at) / 60000000) AS BIGINT) * 60000000) AS snapshot_minute,
+    SELECT DISTINCT make_timestamp(CAST((epoch_us(taken_at) // 60000000) AS BIGINT) * 60000000) AS snapshot_minute,
            x.ticker AS ticker
     FROM e
-    WHERE x.updated > 0 AND floor(x.updated / 60000000000) = floor(epoch_us(taken_at) / 60000000)
+    WHERE x.updated > 0 AND (x.updated // 60000000000) = (epoch_us(taken_at) // 60000000)
 ),
 bar AS (
     SELECT DISTINCT * FROM (

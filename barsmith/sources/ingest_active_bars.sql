@@ -1,9 +1,9 @@
 -- Payload bars of tickers that a snapshot shows active, at that snapshot's minute (UTC).
 WITH e AS (SELECT taken_at, unnest(tickers) AS x FROM market_snapshots),
 active AS (
-    SELECT DISTINCT CAST(floor(epoch_us(taken_at) / 60000000) AS BIGINT) * 60000 AS t_ms, x.ticker AS ticker
+    SELECT DISTINCT CAST((epoch_us(taken_at) // 60000000) AS BIGINT) * 60000 AS t_ms, x.ticker AS ticker
     FROM e
-    WHERE x.updated > 0 AND floor(x.updated / 60000000000) = floor(epoch_us(taken_at) / 60000000)
+    WHERE x.updated > 0 AND (x.updated // 60000000000) = (epoch_us(taken_at) // 60000000)
 ),
 latest AS (
     SELECT * FROM bar_payloads
