@@ -146,3 +146,19 @@ def test_enrich_stream_with_a_flood_of_repeats(spark, workdir):
     kept = kept_bars(stream_in).drop("deadline_us", "received_at")
     assert got == Counter(map(tuple, enrich_series(kept).collect()))
     assert sum(n for row, n in got.items() if row[0] == "GAP" and row[2] == 1001) == 20
+
+
+def test_ready_made_enrichment_job_over_a_landing_folder(spark, workdir):
+    from barsmith.streaming.jobs import start_enrichment
+
+    landing = os.path.join(workdir, "landing")
+    bars = arriving_bars(spark).unionByName(closing_bar(spark))
+    bars.write.parquet(os.path.join(landing, "part-1"))
+    out, checkpoint = os.path.join(workdir, "live"), os.path.join(workdir, "ckpt")
+    query = start_enrichment(spark, os.path.join(landing, "*"), out, checkpoint)
+    query.processAllAvailable()
+    closing_bar(spark).write.parquet(os.path.join(landing, "part-2"))
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.schema(ENRICHED).parquet(out).count()
+    assert got == enrich_series(kept_bars(arriving_bars(spark)).drop("deadline_us", "received_at")).count()
