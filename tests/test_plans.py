@@ -39,3 +39,23 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 1
     assert shuffle_partitions_for(128 * 1024 * 1024) == 1
     assert shuffle_partitions_for(100 * 1024**4) == 800 * 1024
+
+
+PURE_JOBS = [
+    "enrich_series", "enrich_series_continuous", "indicator_window_sweep", "sma_as_of", "range_ratio_as_of",
+    "enrich_as_of", "range_ratio_all_as_of", "session_close_indicators", "top_range_ratio_by_minute",
+    "range_ratio_quantiles", "first_n_bars", "enrich_all_sources", "sma_report", "range_ratio_report",
+    "carry_forward_close", "active_ticker_counts", "approx_active_ticker_counts", "snapshot_vs_bar_activity",
+    "bar_quality_audit", "late_bars", "session_coverage", "watchlist_coverage", "scan_watchlist",
+    "flatten_payloads", "payload_triage", "lookup_minute_bars", "epoch_to_local_hhmm", "utc_date_rollover_bars",
+    "reconcile_payloads_with_stored", "hhmm_to_epoch", "csv_rejected_files",
+]
+
+
+def test_batch_jobs_plan_no_python_no_pairwise_joins(spark):
+    from barsmith.plans import jobs
+
+    for name in PURE_JOBS:
+        plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+        for bad in ("Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
