@@ -8,13 +8,14 @@ the merged table has a size fixed by its width.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BLOCK_BITS = 18
+_MERGED = [("block", pa.int32()), ("kept", pa.binary()), ("total", pa.int64())]
 SPARSE = "block int, cells binary, counts binary"
 
 
@@ -34,28 +35,26 @@ def sparse_rows(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def merged_table(parts: DataFrame, width: int) -> np.ndarray:
-    """The ``width`` summed counts of a table given as rows of schema ``SPARSE``."""
+def merged_table(parts: DataFrame, width: int, finish: Callable[[np.ndarray], np.ndarray] = lambda counts: counts) -> tuple[np.ndarray, int]:
+    """The summed counts of a table given as rows of schema ``SPARSE``, and their total.
+
+    ``width`` is a multiple of the block size.  ``finish`` turns the counts of one block into what is kept of them
+    and runs in the tasks, so only its result reaches the driver.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, cells, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                into = sums.setdefault(block, np.zeros(1 << BLOCK_BITS, dtype=np.int64))
-                into[np.frombuffer(cells, np.uint32)] += np.frombuffer(counts, np.uint32)
+            for block, cells, counts in zip(*batch.columns):
+                into = sums.setdefault(block.as_py(), np.zeros(1 << BLOCK_BITS, dtype=np.int64))
+                into[np.frombuffer(cells.as_buffer(), np.uint32)] += np.frombuffer(counts.as_buffer(), np.uint32)
         for block, into in sums.items():
-            cells = np.flatnonzero(into)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([block], pa.int32()),
-                    pa.array([cells.astype(np.uint32).tobytes()], pa.binary()),
-                    pa.array([into[cells].tobytes()], pa.binary()),
-                ],
-                names=["block", "cells", "counts"],
-            )
-
-    table = np.zeros(max(width, 1 << BLOCK_BITS), dtype=np.int64)
-    blocks = -(-len(table) >> BLOCK_BITS)
-    for row in parts.repartition(min(64, blocks), "block").mapInArrow(add, SPARSE).collect():
-        table[(row.block << BLOCK_BITS) + np.frombuffer(row.cells, np.uint32).astype(np.int64)] = np.frombuffer(row.counts, np.int64)
-    return table[:width]
+            yield pa.RecordBatch.from_pylist([{"block": block, "kept": finish(into).tobytes(), "total": int(into.sum())}], pa.schema(_MERGED))
+
+    blocks = width >> BLOCK_BITS
+    empty = finish(np.zeros(1 << BLOCK_BITS, dtype=np.int64))
+    table, total = np.tile(empty, blocks), 0
+    for row in parts.repartition(min(64, blocks), "block").mapInArrow(add, "block int, kept binary, total long").collect():
+        table[row.block * len(empty) : (row.block + 1) * len(empty)] = np.frombuffer(row.kept, empty.dtype)
+        total += row.total
+    return table, total

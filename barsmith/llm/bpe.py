@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -295,9 +296,13 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            lists, tokenizer = batch.column(place), _tokenizer(described.value)
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                texts = [None if ids is None else _tokenizer(described.value).decode(ids) for ids in part.column(place).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+                part = lists.slice(at, 512)
+                flat, sizes = np.asarray(part.flatten()), np.asarray(pc.fill_null(part.value_lengths(), 0))
+                ends = np.cumsum(sizes)
+                texts = [tokenizer.decode(flat[a:b].tolist()) for a, b in zip(ends - sizes, ends)]
+                decoded = pc.if_else(part.is_valid(), pa.array(texts, pa.string()), None)
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, 512).columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema_with(encoded, "decoded string"))

@@ -54,7 +54,7 @@ def count_words(texts: DataFrame) -> np.ndarray:
         if len(used):
             yield sparse_rows(used, table[used])
 
-    return merged_table(texts.select("text").mapInArrow(count, SPARSE), _WIDTH)
+    return merged_table(texts.select("text").mapInArrow(count, SPARSE), _WIDTH)[0]
 
 
 class Bigrams:

@@ -34,7 +34,7 @@ from barsmith.llm.blocks import SPARSE, merged_table, sparse_rows
 from barsmith.llm.bytegrams import chunks, gram_hashes, joined, mix, schema_with, sliding_min, word_hashes, words
 from barsmith.session import ship_package
 
-SKETCH_BITS = 25
+SKETCH_BITS = 26  # cells of one row of the sketch; two rows of bits make 16 MB to broadcast
 # One row per shard and chunk; the binaries hold one value per run of windows, ``hashes`` one per window.
 _RUN_VALUES = {"doc": np.int64, "row": np.int64, "start": np.int32, "size": np.int32, "anchor": np.uint64, "hashes": np.uint64}
 _PACKED = "shard long, " + ", ".join(f"{name} binary" for name in _RUN_VALUES)
@@ -88,8 +88,9 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> tuple[np.ndarray,
             for row in range(len(_ROW_SEEDS)):
                 yield sparse_rows(*np.unique(_cells(anchors, row, bits), return_counts=True))
 
-    table = merged_table(docs.select("text").mapInArrow(count, SPARSE), len(_ROW_SEEDS) << bits)
-    return np.packbits(table >= 2), int(table[: 1 << bits].sum())
+    counts = docs.select("text").mapInArrow(count, SPARSE)
+    repeated, total = merged_table(counts, len(_ROW_SEEDS) << bits, lambda block: np.packbits(block >= 2))
+    return repeated, total // len(_ROW_SEEDS)
 
 
 def _earlier(doc: np.ndarray, window_hash: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
