@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from barsmith.llm.bytegrams import chunks, mix, schema_with, span_hashes
-from barsmith.session import ship_package
+from barsmith.llm.bytegrams import chunks, mix, prepare_workers, schema_with, span_hashes
 
 # How a text is cut into words before merging, and the printable stand-ins of the 256 bytes: both as the file format defines them.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -269,7 +268,7 @@ def default_tokenizer() -> str:
 
 
 def _described(docs: DataFrame, path: str | None):
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(path or default_tokenizer(), encoding="utf-8") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -281,7 +280,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in chunks(batch.column(place), 2 << 20):
+            for a, b in chunks(batch.column(place)):
                 part = batch.slice(a, b - a)
                 ids, ends = _tokenizer(described.value).encode(part.column(place).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], names=[*part.schema.names, "ids"])

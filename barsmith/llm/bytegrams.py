@@ -13,10 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 4 << 20
+from barsmith.session import ship_package
+
+CHUNK_BYTES = 1 << 20
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -26,6 +29,17 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and hand them whole texts in small batches.
+
+    Spark's default of 10,000 rows a batch suits narrow rows; with texts it takes hundreds of
+    megabytes in every worker.  A number set by the user stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def schema_with(rows: DataFrame, added: str) -> StructType:
     """The schema of ``rows`` followed by the columns that ``added`` declares."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(added).fields])

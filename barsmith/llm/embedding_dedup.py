@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.bytegrams import prepare_workers
 from barsmith.llm.components import components, merge_labels
-from barsmith.session import shared_work_dir, ship_package
+from barsmith.session import shared_work_dir
 
 TREES = 10
 LEAF = 400
@@ -99,7 +100,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, trees: int =
     nothing; so do vectors of different lengths.  Of rows that share a vec_id each is a vector.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared_work_dir(spark)
     whole = F.col("embedding").cast("array<double>")
     sound = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(

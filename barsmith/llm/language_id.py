@@ -18,8 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.bytegrams import character_grams, chunks, joined, mix, schema_with, sums_per_text
-from barsmith.session import ship_package
+from barsmith.llm.bytegrams import character_grams, chunks, joined, mix, prepare_workers, schema_with, sums_per_text
 
 SLOT_BITS = 20
 PROBES = 2
@@ -122,7 +121,7 @@ def identify_language(docs: DataFrame, filters: Filters) -> DataFrame:
     Texts that are null or have no letter get ``und`` and 0.  A text with letters that no
     language knows goes to the first language with score 0.  Columns named like a result are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     place = docs.columns.index("text")

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barsmith.llm.blocks import SPARSE, merged_table, sparse_rows
-from barsmith.llm.bytegrams import chunks, joined, mix, sums_per_text, word_hashes, words
-from barsmith.session import ship_package
+from barsmith.llm.bytegrams import chunks, joined, mix, prepare_workers, sums_per_text, word_hashes, words
 
 WORD_BITS = 18
 PAIR_BITS = 21
@@ -41,7 +40,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def count_words(texts: DataFrame) -> np.ndarray:
     """Counts of words, then of pairs, over every ``text``."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(_WIDTH, dtype=np.int64)

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import shared_work_dir, ship_package
+from barsmith.llm.bytegrams import prepare_workers
+from barsmith.session import shared_work_dir
 
 SHARDS = 256
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -90,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     A null source is a source of its own.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared_work_dir(spark)
     words = F.coalesce(F.expr(r"regexp_count(text, '[^ \\t-\\r]+')"), F.lit(0)).cast("long")
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int")

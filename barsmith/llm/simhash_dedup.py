@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.bytegrams import prepare_workers
 from barsmith.llm.components import components, merge_labels
-from barsmith.session import shared_work_dir, ship_package
+from barsmith.session import shared_work_dir
 
 SAMPLE = 20_000
 LEAF = 4_000
@@ -56,7 +57,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every document."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +120,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 
     ``prints`` holds ``id`` and ``fingerprint``, each fingerprint once.
     """
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     total = prints.count()
     sample = prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()
     points = sample["fingerprint"].to_numpy(np.int64).view(np.uint64)

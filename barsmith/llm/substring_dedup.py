@@ -31,8 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.blocks import SPARSE, merged_table, sparse_rows
-from barsmith.llm.bytegrams import chunks, gram_hashes, joined, mix, schema_with, sliding_min, word_hashes, words
-from barsmith.session import ship_package
+from barsmith.llm.bytegrams import chunks, gram_hashes, joined, mix, prepare_workers, schema_with, sliding_min, word_hashes, words
 
 SKETCH_BITS = 26  # cells of one row of the sketch; two rows of bits make 16 MB to broadcast
 # One row per shard and chunk; the binaries hold one value per run of windows, ``hashes`` one per window.
@@ -124,7 +123,7 @@ def _row_key() -> Column:
 def covered_spans(docs: DataFrame, window: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Runs of windows (doc_id, row_key, start, size) whose words also start in a document with a smaller id."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     repeated, anchors = repeated_cells(docs, window, sketch_bits)
     sketch = spark.sparkContext.broadcast(repeated)
     shards = max(64, anchors * window // 4 // WINDOWS_PER_SHARD)

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.bytegrams import character_grams, chunks, joined, mix, schema_with, sums_per_text
-from barsmith.session import ship_package
+from barsmith.llm.bytegrams import character_grams, chunks, joined, mix, prepare_workers, schema_with, sums_per_text
 
 BUCKET_BITS = 17
 GRAMS = (3, 4, 5, 6)
@@ -132,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     Only ``text`` is read; a null text scores like an empty one.  Columns of the input named
     like a result are replaced, all others stay.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.drop("score", "predicted")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("text")
