@@ -23,7 +23,7 @@ from barsmith.llm.bytegrams import character_grams, chunks, joined, mix, prepare
 
 BUCKET_BITS = 17
 GRAMS = (3, 4, 5, 6)
-PER_LABEL = {1: 2000, 0: 6000}
+PER_LABEL = {1: 1500, 0: 4500}
 CERTAINTY = 6.0  # standard errors by which a bucket's use must differ between the labels
 _SHARPNESS = 200.0  # scale of the averaged vector before the softmax
 
@@ -53,31 +53,33 @@ class Model:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def _telling(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _telling(texts: list[str], labels: np.ndarray) -> np.ndarray:
     """Buckets whose share of texts differs between the labels by more than chance explains.
 
     The others would only add noise to short texts; they keep a zero vector.
     """
-    rates, sizes = [], []
-    for label in (0, 1):
-        own = [f for f, y in zip(found, labels) if y == label]
-        rates.append(np.bincount(np.concatenate(own), minlength=1 << BUCKET_BITS) / len(own))
-        sizes.append(len(own))
-    both = (rates[0] * sizes[0] + rates[1] * sizes[1]) / sum(sizes)
-    error = np.sqrt(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]))
+    sizes, rates = np.bincount(labels, minlength=2), np.zeros((2, 1 << BUCKET_BITS))
+    for text, label in zip(texts, labels):
+        rates[label, _counted(text)[0]] += 1 / sizes[label]
+    both = sizes @ rates / len(texts)
+    error = np.sqrt(np.clip(both * (1 - both), 0, None) * (1 / sizes).sum())
     return np.abs(rates[1] - rates[0]) > CERTAINTY * np.maximum(error, 1e-9)
 
 
+def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text's n-grams and how often each is hit."""
+    data, _ = joined(pa.array([text]), lower=True)
+    return np.unique(np.concatenate([_buckets(data, n)[1] for n in GRAMS]), return_counts=True)
+
+
 def train(texts: list[str], labels: np.ndarray, size: int = 8, epochs: int = 6, rate: float = 0.1, seed: int = 3) -> Model:
     """Fit vectors and softmax together by stochastic gradient steps with per-weight rates."""
     rng = np.random.default_rng(seed)
-    rows = []
+    telling, rows = _telling(texts, labels), []
     for text in texts:
-        data, _ = joined(pa.array([text]), lower=True)
-        found, times = np.unique(np.concatenate([_buckets(data, n)[1] for n in GRAMS]), return_counts=True)
-        rows.append((found, (times / max(1, times.sum()) * _SHARPNESS).astype(np.float32)))
-    telling = _telling([found for found, _ in rows], labels)
-    rows = [(found[keep], share[keep]) for found, share in rows for keep in [telling[found]]]
+        found, times = _counted(text)
+        keep = telling[found]
+        rows.append((found[keep], (times[keep] / max(1, times.sum()) * _SHARPNESS).astype(np.float32)))
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32) * telling[:, None]
     softmax = rng.normal(0, 0.1, (size, 2))
     bias = np.log(np.array([max(1, (labels == k).sum()) for k in (0, 1)], dtype=float) / max(1, len(labels)))
