@@ -16,9 +16,10 @@ from barsmith.operators.indicators import (
     RATIO_BARS,
     SERIES_KEY,
     SMA_BARS,
-    close_units,
+    close_sum,
     guarded_ratio,
     mean_from_sum,
+    sound_close,
 )
 from barsmith.schemas import ENRICHED_COLUMNS
 
@@ -44,7 +45,7 @@ def sma_as_of(bars: DataFrame, as_of: int, sma_bars: int = SMA_BARS) -> DataFram
     """Mean close of each key's newest ``sma_bars`` bars up to T; no row when all closes are null."""
     recent = last_bars(bars, as_of, sma_bars)
     out = recent.groupBy(*SERIES_KEY).agg(
-        mean_from_sum(F.sum(close_units()), F.count("close")).alias("sma21")
+        mean_from_sum(close_sum(F.sum), F.count(sound_close())).alias("sma21")
     )
     return out.where(F.col("sma21").isNotNull()).select("ticker", "session_date", "sma21")
 
@@ -101,8 +102,8 @@ def enrich_as_of(
     whole = Window.partitionBy(*SERIES_KEY)
     in_sma = F.col(_RECENCY) <= sma_bars
     in_ratio = F.col(_RECENCY) <= ratio_bars
-    total = F.sum(F.when(in_sma, close_units())).over(whole)
-    count = F.count(F.when(in_sma, F.col("close"))).over(whole)
+    total = close_sum(lambda c: F.sum(F.when(in_sma, c)).over(whole))
+    count = F.count(F.when(in_sma, sound_close())).over(whole)
     hh = F.max(F.when(in_ratio, F.col("high"))).over(whole)
     ll = F.min(F.when(in_ratio, F.col("low"))).over(whole)
     out = recent.select(

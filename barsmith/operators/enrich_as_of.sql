@@ -11,7 +11,7 @@ WITH r AS (
 w AS (SELECT * FROM r WHERE rn <= 21),
 s AS (
     SELECT ticker, session_date,
-           sum(CAST(close AS DECIMAL(18, 6))) AS close_sum, count(close) AS close_n,
+           sum(CAST(close AS DECIMAL(30, 12))) AS close_sum, count(close) AS close_n,
            max(CASE WHEN rn <= 20 THEN high END) AS hh,
            min(CASE WHEN rn <= 20 THEN low END) AS ll
     FROM w GROUP BY ticker, session_date

@@ -11,7 +11,7 @@ m AS (SELECT *, max(pos) OVER (PARTITION BY ticker, session_date, time) AS last_
 ends AS (SELECT DISTINCT ticker, session_date, time, last_pos FROM m),
 ind AS (
     SELECT 9 AS n, 8 AS k, e.ticker, e.session_date, e.time,
-           sum(CASE WHEN x.pos > e.last_pos - 9 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           sum(CASE WHEN x.pos > e.last_pos - 9 THEN CAST(x.close AS DECIMAL(30, 12)) END) AS close_sum,
            count(CASE WHEN x.pos > e.last_pos - 9 THEN x.close END) AS close_n,
            max(CASE WHEN x.pos > e.last_pos - 8 THEN x.high END) AS hh,
            min(CASE WHEN x.pos > e.last_pos - 8 THEN x.low END) AS ll
@@ -21,7 +21,7 @@ ind AS (
     GROUP BY e.ticker, e.session_date, e.time
     UNION ALL
     SELECT 21 AS n, 20 AS k, e.ticker, e.session_date, e.time,
-           sum(CASE WHEN x.pos > e.last_pos - 21 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           sum(CASE WHEN x.pos > e.last_pos - 21 THEN CAST(x.close AS DECIMAL(30, 12)) END) AS close_sum,
            count(CASE WHEN x.pos > e.last_pos - 21 THEN x.close END) AS close_n,
            max(CASE WHEN x.pos > e.last_pos - 20 THEN x.high END) AS hh,
            min(CASE WHEN x.pos > e.last_pos - 20 THEN x.low END) AS ll
@@ -31,7 +31,7 @@ ind AS (
     GROUP BY e.ticker, e.session_date, e.time
     UNION ALL
     SELECT 50 AS n, 49 AS k, e.ticker, e.session_date, e.time,
-           sum(CASE WHEN x.pos > e.last_pos - 50 THEN CAST(x.close AS DECIMAL(18, 6)) END) AS close_sum,
+           sum(CASE WHEN x.pos > e.last_pos - 50 THEN CAST(x.close AS DECIMAL(30, 12)) END) AS close_sum,
            count(CASE WHEN x.pos > e.last_pos - 50 THEN x.close END) AS close_n,
            max(CASE WHEN x.pos > e.last_pos - 49 THEN x.high END) AS hh,
            min(CASE WHEN x.pos > e.last_pos - 49 THEN x.low END) AS ll

@@ -7,8 +7,9 @@ For bar ``b`` the SMA window is the last bar of b's minute and up to
 ``ratio_bars`` bars.  All bars of one minute share both values, and at most
 ``ratio_bars`` bars of one minute are emitted.
 
-Means are exact: closes are summed as integer millionths, and the sum is
-divided once, so the result does not depend on summation order.
+Means are exact to twelve decimals of a close: whole and fractional parts are
+summed as integers and the sum is divided once, so the result does not depend
+on summation order.  A close that is null, NaN or 1e15 and above counts as missing.
 
 Plan shape: a per-minute top-k (``WindowGroupLimit``, partial before a first
 shuffle on key and minute) bounds how many bars of one minute travel, so a
@@ -19,7 +20,8 @@ setting of the window lengths shares it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,9 @@ from barsmith.schemas import ENRICHED_COLUMNS
 SMA_BARS = 21
 RATIO_BARS = 20
 
-# Closes are summed as whole millionths in 64-bit integers: exact and independent of the
-# order of summation, and faster in window frames than decimals.  Six places cover every
-# listed price (two decimals at 1 and above, up to four below).
-PRICE_SCALE = 1_000_000
+# Decimals kept of a close when closes are summed.
+CLOSE_DECIMALS = 12
+_LARGEST_CLOSE = 1e15
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 SERIES_KEY = ["ticker", "session_date"]
@@ -70,16 +71,25 @@ def cap_minute_bars(
     return bars.withColumn(_MINUTE_RANK, F.row_number().over(w)).where(F.col(_MINUTE_RANK) <= keep)
 
 
-def close_units(col: str = "close") -> Column:
-    """A price as whole millionths (BIGINT); null stays null."""
-    return F.round(F.col(col) * F.lit(float(PRICE_SCALE))).cast("bigint")
+def sound_close() -> Column:
+    """The close, or null where it can't enter a mean."""
+    return F.when(~F.isnan("close") & (F.abs("close") < _LARGEST_CLOSE), F.col("close"))
+
+
+def close_sum(total: Callable[[Column], Column]) -> Column:
+    """Exact sum of closes as a double; ``total`` sums one column as the caller needs it.
+
+    Whole parts and fractions travel as 64-bit integers, which window frames add faster than decimals.
+    """
+    whole = F.floor(sound_close())
+    fraction = F.round((sound_close() - whole) * 10.0**CLOSE_DECIMALS).cast("bigint")
+    unit = F.lit(Decimal(1).scaleb(-CLOSE_DECIMALS))
+    return (total(whole).cast("decimal(20,0)") + total(fraction).cast("decimal(20,0)") * unit).cast("double")
 
 
 def _sma_expr(frame: Window, n: int) -> tuple[Column, Column]:
     f = frame.rowsBetween(-(n - 1), 0)
-    total = F.sum(close_units()).over(f)
-    count = F.count("close").over(f)
-    return total, count
+    return close_sum(lambda c: F.sum(c).over(f)), F.count(sound_close()).over(f)
 
 
 def guarded_ratio(bar_range: Column, span: Column) -> Column:
@@ -88,8 +98,8 @@ def guarded_ratio(bar_range: Column, span: Column) -> Column:
 
 
 def mean_from_sum(total: Column, count: Column) -> Column:
-    """A sum of millionths over a count, as a double; null when nothing was counted."""
-    return F.when(count > 0, total.cast("double") / F.lit(float(PRICE_SCALE)) / count)
+    """A sum over a count; null when nothing was counted."""
+    return F.when(count > 0, total / count)
 
 
 def _indicator_columns(

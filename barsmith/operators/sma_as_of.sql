@@ -8,7 +8,7 @@ WITH r AS (
     FROM minute_bars
     WHERE time <= 1100
 )
-SELECT ticker, session_date, CAST(sum(CAST(close AS DECIMAL(18, 6))) AS DOUBLE) / count(close) AS sma21
+SELECT ticker, session_date, CAST(sum(CAST(close AS DECIMAL(30, 12))) AS DOUBLE) / count(close) AS sma21
 FROM r
 WHERE rn <= 21
 GROUP BY ticker, session_date

@@ -12,7 +12,7 @@ ends AS (SELECT ticker, session_date, time, max(pos) AS last_pos FROM b GROUP BY
 minute_sma AS (
     SELECT e.ticker, e.session_date, e.time,
            CASE WHEN count(x.close) > 0
-                THEN CAST(sum(CAST(x.close AS DECIMAL(18, 6))) AS DOUBLE) / count(x.close) END AS sma
+                THEN CAST(sum(CAST(x.close AS DECIMAL(30, 12))) AS DOUBLE) / count(x.close) END AS sma
     FROM ends e
     JOIN b x ON x.ticker = e.ticker AND x.session_date = e.session_date
             AND x.pos BETWEEN e.last_pos - 20 AND e.last_pos

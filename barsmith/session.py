@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,11 +46,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, where jobs keep their tables.
 
     Jobs cut lineage and keep intermediate and published tables under it.
-    When the session names none (a local run), a folder under the session's
-    warehouse directory is set as the checkpoint folder and used.
+    When a local session names none, a folder under its warehouse directory is
+    set as the checkpoint folder and used; on a cluster that is an error, as
+    executors would write to their own disks.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_barsmith_checkpoints"
         spark.sparkContext.setCheckpointDir(path)

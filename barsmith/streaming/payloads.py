@@ -28,7 +28,7 @@ _PARTITIONS = ["request_date", "ticker"]
 
 def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC") -> DataFrame:
     """Bars of one batch of responses, tagged with their request date."""
-    chosen = loadable(latest_fetches(listed_payloads(payloads, symbols)))
+    chosen = latest_fetches(loadable(listed_payloads(payloads, symbols)))
     flat = exploded_bars(chosen, "ticker", "query_date")
     return flat.select(
         epoch_ms_to_date(F.col("t"), tz).alias("session_date"),

@@ -233,3 +233,24 @@ def test_a_flood_of_repeats_in_one_minute(spark):
     hot = out.where("stock = 'HOT'").collect()
     assert len(hot) == 20 and {(r.sma21, r.rangeratio21) for r in hot} == {(5.5, 1.0)}
     assert out.where("stock <> 'HOT'").count() == enrich_series(golden_bars(spark)).count()
+
+
+def test_mean_keeps_small_prices_and_skips_closes_that_are_no_numbers(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from barsmith.operators.asof import sma_as_of
+    from barsmith.schemas import BARS
+    from barsmith.streaming.enrich import _roll
+
+    day = dt.date(2024, 11, 15)
+    closes = {930: 0.00001234, 931: 0.00001236, 932: float("nan"), 933: 1e300, 934: 0.0000004}
+    rows = [("TINY", day, t, 1.0, 1.0, 1.0, c, 1) for t, c in closes.items()]
+    bars = spark.createDataFrame(rows, BARS)
+    want = {930: 0.00001234, 931: 0.00001235, 932: 0.00001235, 933: 0.00001235, 934: 0.0000251 / 3}
+    got = {r.time: r.sma21 for r in enrich_series(bars).collect()}
+    assert {t: round(v, 15) for t, v in got.items()} == {t: round(v, 15) for t, v in want.items()}
+    assert sma_as_of(bars, 931).first().sma21 == got[931]
+    frame = pd.DataFrame(rows, columns=BARS.fieldNames())
+    assert dict(zip(frame.time, _roll(frame, 21, 20)._sma)) == got

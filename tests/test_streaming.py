@@ -162,3 +162,33 @@ def test_ready_made_enrichment_job_over_a_landing_folder(spark, workdir):
     query.stop()
     got = spark.read.schema(ENRICHED).parquet(out).count()
     assert got == enrich_series(kept_bars(arriving_bars(spark)).drop("deadline_us", "received_at")).count()
+
+
+def test_files_read_out_of_order_lose_no_bars(spark, workdir):
+    from barsmith.streaming.jobs import start_enrichment
+
+    landing, bars = os.path.join(workdir, "landing"), arriving_bars(spark)
+    tickers = sorted(r.ticker for r in bars.select("ticker").distinct().collect())
+    out, checkpoint = os.path.join(workdir, "live"), os.path.join(workdir, "ckpt")
+    os.makedirs(landing)
+    closing = closing_bar(spark).withColumn("received_at", F.expr("received_at + INTERVAL 2 DAYS"))
+    query = start_enrichment(spark, os.path.join(landing, "*"), out, checkpoint, disorder="1 day", max_files=1)
+    for name, rows in [*((t, bars.where(F.col("ticker") == t)) for t in tickers), ("~1", closing), ("~2", closing)]:
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"part-{name}"))
+        query.processAllAvailable()
+    query.stop()
+    got = Counter(map(tuple, spark.read.schema(ENRICHED).parquet(out).select(*ENRICHED.fieldNames()).collect()))
+    assert got == Counter(map(tuple, enrich_series(kept_bars(bars).drop("deadline_us", "received_at")).collect()))
+
+
+def test_unusable_refetch_removes_nothing_whatever_the_batches(spark):
+    from barsmith.schemas import PAYLOADS
+    from barsmith.streaming.payloads import payload_batch_bars
+
+    day, t0 = dt.date(2024, 11, 15), 1731661200000
+    good = [(t0 + 60_000 * i, 1.0, 2.0, 1.0, 1.5, 10.0, None, None) for i in range(4)]
+    # Made-up fetches: a usable one, then one without results and one with a single bar.
+    rows = [(f"a{k}", "AAA", day, dt.datetime(2024, 11, 16, 6 + k, tzinfo=UTC), "OK", True, r) for k, r in enumerate([good, None, good[:1]])]
+    symbols = spark.createDataFrame([("AAA",)], "ticker string")
+    assert payload_batch_bars(spark.createDataFrame(rows, PAYLOADS), symbols).count() == 4
+    assert payload_batch_bars(spark.createDataFrame(rows[1:], PAYLOADS), symbols).count() == 0
