@@ -171,7 +171,7 @@ def test_files_read_out_of_order_lose_no_bars(spark, workdir):
     tickers = sorted(r.ticker for r in bars.select("ticker").distinct().collect())
     out, checkpoint = os.path.join(workdir, "live"), os.path.join(workdir, "ckpt")
     os.makedirs(landing)
-    closing = closing_bar(spark).withColumn("received_at", F.expr("received_at + INTERVAL 2 DAYS"))
+    closing = closing_bar(spark).withColumn("received_at", F.expr("received_at + INTERVAL 2 DAYS")).withColumn("session_date", F.date_add("session_date", 2))
     query = start_enrichment(spark, os.path.join(landing, "*"), out, checkpoint, disorder="1 day", max_files=1)
     for name, rows in [*((t, bars.where(F.col("ticker") == t)) for t in tickers), ("~1", closing), ("~2", closing)]:
         rows.coalesce(1).write.parquet(os.path.join(landing, f"part-{name}"))
