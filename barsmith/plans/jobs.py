@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import hhmm_to_epoch_ms
-from barsmith.operators import activity, asof, indicators, quality, rankings, reports
+from barsmith.operators import activity, asof, candles, indicators, quality, rankings, reports
 from barsmith.plans import daily, publish, sinks
 from barsmith.schemas import BARS, STORED_BARS
 from barsmith.session import run_folder
@@ -132,6 +132,24 @@ def write_reports(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_reports(spark, out)
 
 
+# Corrected bars -------------------------------------------------------------
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every stored bar and its number of versions."""
+    return candles.apply_corrections(tables.read_minute_bars(spark, root))
+
+
+def resample_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute candles of the corrected bars."""
+    return candles.resample_bars(tables.read_minute_bars(spark, root))
+
+
+def market_breadth_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per grid minute, tickers above, below and at their moving average."""
+    return candles.market_breadth_by_minute(_bars(spark, root))
+
+
 # Activity -----------------------------------------------------------------
 
 
