@@ -13,7 +13,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ _SPACE, _LETTER, _NUMBER, _OTHER, _MARK = range(5)
 _BETWEEN = "\ud800"  # ends each text; no valid text holds it
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 CACHED_WORDS = 200_000
+_CHUNK_BYTES = 1 << 19  # text encoded at once
 _WIDE = 200  # bytes from which a word is merged on its own
 _NEVER = np.iinfo(np.int64).max
 
@@ -69,17 +69,28 @@ def word_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def token_bytes(told: dict) -> dict[int, bytes]:
+    """The bytes of every token, special ones included, by id; all that decoding needs."""
+    others = [b for b in range(256) if b not in _PRINTABLE]
+    plain = {chr(b): b for b in _PRINTABLE} | {chr(256 + k): b for k, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in told["added_tokens"]}
+    own = {k: bytes(plain[c] for c in t) for t, k in told["model"]["vocab"].items() if t not in special}
+    return own | {k: t.encode() for t, k in special.items()}
+
+
+def text_of(tokens: dict[int, bytes], ids: list[int]) -> str:
+    """Text of a list of ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class ByteBPE:
-    """Encoder and decoder for one tokenizer description (the JSON text of its file)."""
+    """Encoder for one tokenizer description (the JSON text of its file)."""
 
     def __init__(self, description: str):
         told = json.loads(description)
-        others = [b for b in range(256) if b not in _PRINTABLE]
-        plain = {chr(b): b for b in _PRINTABLE} | {chr(256 + k): b for k, b in enumerate(others)}
-        as_bytes = lambda token: bytes(plain[c] for c in token)
         names, self.special = told["model"]["vocab"], {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.ids = {as_bytes(t): k for t, k in names.items() if t not in self.special}
-        self.bytes = {k: t for t, k in self.ids.items()} | {k: t.encode() for t, k in self.special.items()}
+        self.bytes = token_bytes(told)
+        self.ids = {self.bytes[k]: k for t, k in names.items() if t not in self.special}
         self.base = np.array([self.ids[bytes([b])] for b in range(256)])
         # A tree of token beginnings: from a node and a byte to the next node, and the token that ends at a node.
         nodes = {b"": 0}
@@ -105,7 +116,7 @@ class ByteBPE:
         order = np.argsort(keys)
         self.keys, self.ranks, self.size = np.append(keys[order], _NEVER), np.append(order, _NEVER), size
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids of words met before
 
     def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words by longest match, and the word each belongs to."""
@@ -220,10 +231,11 @@ class ByteBPE:
         beside = np.flatnonzero(owner[1:] == owner[:-1])
         fine = self.compatible(flat[beside], flat[beside + 1])
         cuts = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        tokens = flat.tolist()
-        self.known.update((w, tokens[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        tokens = flat.astype(np.int32).tobytes()
+        self.known.update((w, tokens[4 * a : 4 * b]) for w, a, b in zip(words, cuts, cuts[1:]))
         failing = np.unique(owner[beside[~fine]]).tolist()
-        self.known.update(zip([words[k] for k in failing], self.merge([raw[k] for k in failing])))
+        merged = self.merge([raw[k] for k in failing])
+        self.known.update((words[k], np.array(own, np.int32).tobytes()) for k, own in zip(failing, merged))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset at which each text's ids start."""
@@ -240,10 +252,10 @@ class ByteBPE:
         stops = np.append(starts[1:], len(codes))
         _, first, place = np.unique(span_hashes(mix(codes + np.uint64(1)), starts, stops), return_index=True, return_inverse=True)
         words = [whole[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist())]
-        self.known[_BETWEEN] = [-1]
+        self.known[_BETWEEN] = np.int32(-1).tobytes()
         self.learn([w for w in words if w not in self.known])
         own = [self.known[w] for w in words]
-        sizes, flat = np.array([len(t) for t in own]), np.fromiter(chain.from_iterable(own), dtype=np.int32)
+        sizes, flat = np.array([len(t) // 4 for t in own], dtype=np.int64), np.frombuffer(b"".join(own), np.int32)
         begins, size = (np.cumsum(sizes) - sizes)[place], sizes[place]
         ids = flat[np.repeat(begins - np.cumsum(size) + size, size) + np.arange(size.sum())]
         # Marks become special tokens within a text and vanish at its end.
@@ -252,16 +264,17 @@ class ByteBPE:
         stay = ids >= 0
         return ids[stay], np.concatenate([[0], np.cumsum(stay)[ends[np.array(marks) == -1]]]) if len(texts) else np.zeros(1, int)
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of a list of ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(description: str) -> ByteBPE:
     return ByteBPE(description)
 
 
+@lru_cache(maxsize=2)
+def _tokens(description: str) -> dict[int, bytes]:
+    return token_bytes(json.loads(description))
+
+
 def default_tokenizer() -> str:
     """Path of the byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -280,7 +293,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in chunks(batch.column(place)):
+            for a, b in chunks(batch.column(place), _CHUNK_BYTES):
                 part = batch.slice(a, b - a)
                 ids, ends = _tokenizer(described.value).encode(part.column(place).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], names=[*part.schema.names, "ids"])
@@ -295,12 +308,12 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, tokenizer = batch.column(place), _tokenizer(described.value)
+            lists, tokens = batch.column(place), _tokens(described.value)
             for at in range(0, batch.num_rows, 512):
                 part = lists.slice(at, 512)
                 flat, sizes = np.asarray(part.flatten()), np.asarray(pc.fill_null(part.value_lengths(), 0))
                 ends = np.cumsum(sizes)
-                texts = [tokenizer.decode(flat[a:b].tolist()) for a, b in zip(ends - sizes, ends)]
+                texts = [text_of(tokens, flat[a:b].tolist()) for a, b in zip(ends - sizes, ends)]
                 decoded = pc.if_else(part.is_valid(), pa.array(texts, pa.string()), None)
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, 512).columns, decoded], names=[*batch.schema.names, "decoded"])
 
