@@ -19,17 +19,29 @@ _MERGED = [("block", pa.int32()), ("kept", pa.binary()), ("total", pa.int64())]
 SPARSE = "block int, cells binary, counts binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all lowest bytes first: small ones leave runs of zeros that Spark's shuffle compresses away."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def sparse_rows(cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Rows of schema ``SPARSE`` for distinct ascending ``cells`` of a table and their counts."""
+    """Rows of schema ``SPARSE`` for distinct ascending ``cells`` of a table and their counts.
+
+    Cells travel as the gaps between them.
+    """
     block = cells >> BLOCK_BITS
     first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(cells) else np.zeros(0, int)
-    low = (cells & ((1 << BLOCK_BITS) - 1)).astype(np.uint32)
+    low = cells & ((1 << BLOCK_BITS) - 1)
     spans = list(zip(first.tolist(), [*first[1:].tolist(), len(cells)]))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(block[first], pa.int32()),
-            pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
-            pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+            pa.array([_packed(np.diff(low[a:b], prepend=0)) for a, b in spans], pa.binary()),
+            pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
         ],
         names=["block", "cells", "counts"],
     )
@@ -47,7 +59,7 @@ def merged_table(parts: DataFrame, width: int, finish: Callable[[np.ndarray], np
         for batch in batches:
             for block, cells, counts in zip(*batch.columns):
                 into = sums.setdefault(block.as_py(), np.zeros(1 << BLOCK_BITS, dtype=np.int64))
-                into[np.frombuffer(cells.as_buffer(), np.uint32)] += np.frombuffer(counts.as_buffer(), np.uint32)
+                into[np.cumsum(_unpacked(cells))] += _unpacked(counts)
         for block, into in sums.items():
             yield pa.RecordBatch.from_pylist([{"block": block, "kept": finish(into).tobytes(), "total": int(into.sum())}], pa.schema(_MERGED))
 
