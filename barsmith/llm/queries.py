@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from barsmith.llm import bpe, embedding_dedup, language_id, lm_scoring, mixing, simhash_dedup, substring_dedup, toxicity
 
 
+SENT_IDS = 1_000_000  # about 32 MB
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -25,6 +28,15 @@ def hex64(bits: Column) -> Column:
     return F.lpad(F.lower(F.hex(bits)), 16, "0")
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    Up to ``SENT_IDS`` ids go to every task, so that the texts stay where they are; with more, Spark
+    chooses the join.
+    """
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words per document, words removed because their 50-word passage stands in an earlier document, and a digest of the rest."""
     found = substring_dedup.remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
@@ -46,7 +58,7 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much closer each document is to those labelled as good quality than to the whole corpus; lower is closer."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     good = _table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return lm_scoring.score_by_target(docs, docs.join(good, "doc_id", "left_semi"))
+    return lm_scoring.score_by_target(docs, rows_with_ids(docs, good))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
