@@ -83,6 +83,11 @@ def text_of(tokens: dict[int, bytes], ids: list[int]) -> str:
     return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _texts(tokens: dict[int, bytes], ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Texts of many lists of ids laid end to end; ``ends`` holds 0 and then where each list ends."""
+    return pa.array([text_of(tokens, ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+
 class ByteBPE:
     """Encoder for one tokenizer description (the JSON text of its file)."""
 
@@ -286,19 +291,27 @@ def _described(docs: DataFrame, path: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Every row of ``docs`` with ``ids``, the token ids of its ``text`` (none for null); a column ``ids`` is replaced."""
-    docs = docs.drop("ids")
+def encode(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
+    """Every row of ``docs`` with ``ids``, the token ids of its ``text`` (none for null); a column ``ids`` is replaced.
+
+    ``decoded`` adds the text that those ids stand for, as ``decode`` would.  Doing both in one pass
+    needs half as many Python workers, and the ids don't travel between them.
+    """
+    added = {"ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
+    docs = docs.drop(*added)
     described, place = _described(docs, path), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch.column(place), _CHUNK_BYTES):
-                part = batch.slice(a, b - a)
-                ids, ends = _tokenizer(described.value).encode(part.column(place).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], names=[*part.schema.names, "ids"])
+                part, tokenizer = batch.slice(a, b - a), _tokenizer(described.value)
+                ids, ends = tokenizer.encode(part.column(place).to_pylist())
+                made = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+                if decoded:
+                    made.append(_texts(tokenizer.bytes, ids, ends))
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *added])
 
-    return docs.mapInArrow(run, schema_with(docs, "ids array<int>"))
+    return docs.mapInArrow(run, schema_with(docs, ", ".join(f"{name} {kind}" for name, kind in added.items())))
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -312,9 +325,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
             for at in range(0, batch.num_rows, 512):
                 part = lists.slice(at, 512)
                 flat, sizes = np.asarray(part.flatten()), np.asarray(pc.fill_null(part.value_lengths(), 0))
-                ends = np.cumsum(sizes)
-                texts = [text_of(tokens, flat[a:b].tolist()) for a, b in zip(ends - sizes, ends)]
-                decoded = pc.if_else(part.is_valid(), pa.array(texts, pa.string()), None)
+                decoded = pc.if_else(part.is_valid(), _texts(tokens, flat, np.concatenate([[0], np.cumsum(sizes)])), None)
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, 512).columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema_with(encoded, "decoded string"))

@@ -77,7 +77,7 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's BPE tokens, and a digest of the text decoded from them."""
-    return digest_tokens(bpe.decode(bpe.encode(_table(spark, root, "documents").select("doc_id", "text"))))
+    return digest_tokens(bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), decoded=True))
 
 
 def digest_tokens(decoded: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether decoding gives its text back."""
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")))
+    decoded = bpe.encode(docs.select("doc_id", "source", "text"), decoded=True)
     return decoded.select("doc_id", "source", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 

@@ -29,7 +29,9 @@ def test_tokens_equal_the_tokenizers_library(spark):
     texts += ["".join(rng.choice("aab he'tsin\n\t1é漢") for _ in range(rng.randint(1, 60))) for _ in range(1500)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, ids string")
     known = Tokenizer.from_file(PATH)
-    for row in bpe.decode(bpe.encode(docs, PATH), PATH).collect():
+    apart = bpe.decode(bpe.encode(docs, PATH), PATH).collect()
+    assert bpe.encode(docs, PATH, decoded=True).collect() == apart
+    for row in apart:
         assert row.ids == known.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
 
