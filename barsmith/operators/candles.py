@@ -14,7 +14,7 @@ from barsmith.operators.indicators import PRICE_COLUMNS, SERIES_KEY, rolling_ind
 from barsmith.operators.reports import spread_over_grid
 
 CANDLE_MINUTES = 5
-_SAME = 1e-9  # part of the close by which it may differ from its average and still count as equal
+SAME = 1e-9  # part of the close by which it may differ from its average and still count as equal
 
 
 def apply_corrections(stored: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def market_breadth_by_minute(bars: DataFrame) -> DataFrame:
     A ticker without a bar in a minute takes part with its latest close and average.
     """
     latest = rolling_indicators(bars).where(F.col("_minute_rank") == 1)
-    level = (F.abs(F.col("close") - F.col("sma")) <= _SAME * F.abs("close")) & ~F.isnan("close")
+    level = (F.abs(F.col("close") - F.col("sma")) <= SAME * F.abs("close")) & ~F.isnan("close")
     side = F.when(level, 0).when(F.col("close") > F.col("sma"), 1).otherwise(-1)
     known = F.col("close").isNotNull() & F.col("sma").isNotNull()
     dense = spread_over_grid(latest.withColumn("_side", F.when(known, side)), ["_side"]).where(F.col("_side").isNotNull())

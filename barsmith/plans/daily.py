@@ -63,6 +63,15 @@ class Layout:
         return os.path.join(self.root, "staged_payloads")
 
 
+def keep_payloads(payloads: DataFrame, location: str) -> DataFrame:
+    """Store fetched payloads, replacing the days they were requested for, and read the table back.
+
+    A fetch that isn't stored asks the vendor again each time Spark evaluates it.
+    """
+    sinks.replace_sessions(payloads, location, PAYLOADS, ["query_date"])
+    return sinks.read_table(payloads.sparkSession, location, PAYLOADS)
+
+
 def day_bars(payloads: DataFrame, symbols: DataFrame, session_date: str, tz: str = "UTC") -> DataFrame:
     """Bars of session D from payloads requested for D; bars of other days are left out."""
     of_day = payloads.where(F.col("query_date") == F.lit(session_date).cast("date"))

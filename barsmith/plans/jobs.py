@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import hhmm_to_epoch_ms
-from barsmith.operators import activity, asof, candles, indicators, quality, rankings, reports
+from barsmith.operators import activity, asof, backtest, candles, indicators, quality, rankings, reports
 from barsmith.plans import daily, publish, sinks
 from barsmith.schemas import BARS, STORED_BARS
 from barsmith.session import run_folder
-from barsmith.sources import csv_bars, payloads, snapshots, tables, watchlist
+from barsmith.sources import csv_bars, fetch, payloads, snapshots, tables, watchlist
 
 # Defaults for the parameterised jobs.
 AS_OF_MINUTE = 1100
@@ -150,6 +150,11 @@ def market_breadth_by_minute(spark: SparkSession, root: str) -> DataFrame:
     return candles.market_breadth_by_minute(_bars(spark, root))
 
 
+def backtest_sma_cross(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of holding a ticker while it closes above its moving average."""
+    return backtest.backtest_sma_cross(tables.read_minute_bars(spark, root))
+
+
 # Activity -----------------------------------------------------------------
 
 
@@ -247,6 +252,17 @@ def ingest_day_payloads(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, out, BARS)
 
 
+def fetch_day_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars from the recorded web-service answers for listed symbols; payloads and bars are stored on the way."""
+    out = run_folder(spark, "fetched")
+    symbols = _symbols(spark, root)
+    answers = tables.read_answers(spark, root).join(symbols, "ticker", "left_semi")
+    fetched = daily.keep_payloads(fetch.payloads_of_answers(answers), os.path.join(out, "payloads"))
+    bars = payloads.ingest_day_payloads(fetched, symbols, tz="America/New_York")
+    sinks.replace_sessions(bars, os.path.join(out, "raw_bars"), BARS)
+    return sinks.read_table(spark, os.path.join(out, "raw_bars"), BARS)
+
+
 def payload_triage(spark: SparkSession, root: str) -> DataFrame:
     """For every vendor response, whether the daily load uses it and why not."""
     return payloads.payload_triage(tables.read_payloads(spark, root), _symbols(spark, root))

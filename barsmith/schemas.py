@@ -72,6 +72,16 @@ PAYLOADS = T.StructType(
     ]
 )
 
+# Raw answers of the vendor's web service, one per (ticker, day) request.
+ANSWERS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("query_date", T.DateType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # A whole-market snapshot page; times are epoch nanoseconds.
 SNAPSHOT_ENTRY = T.StructType(
     [

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsmith.schemas import PAYLOADS
 from barsmith.session import ship_package
@@ -67,6 +68,25 @@ def fetch_day_payloads(requests: DataFrame, fetch: Fetch, parallelism: int | Non
     return spread.mapInPandas(run, PAYLOADS)
 
 
+def payloads_of_answers(answers: DataFrame) -> DataFrame:
+    """One ``PAYLOADS`` row per raw answer of the web service (``ANSWERS``), parsed by Spark.
+
+    Only answers with HTTP status 200 keep their bars.  Answers that are no JSON or name no status get
+    ``HTTP <code>`` as status, and those without a request id one made of the request.
+    """
+    told = T.StructType([PAYLOADS[name] for name in ("request_id", "status", "adjusted", "results")])
+    parsed = answers.withColumn("_told", F.from_json("body", told))
+    return parsed.select(
+        F.coalesce("_told.request_id", F.concat_ws("/", "ticker", "query_date")).alias("request_id"),
+        "ticker",
+        "query_date",
+        F.current_timestamp().alias("fetched_at"),
+        F.coalesce("_told.status", F.concat(F.lit("HTTP "), "http_status")).alias("status"),
+        F.coalesce("_told.adjusted", F.lit(True)).alias("adjusted"),
+        F.when(F.col("http_status") == 200, F.col("_told.results")).alias("results"),
+    )
+
+
 def watchlist_requests(symbols: DataFrame, days: list[str]) -> DataFrame:
     """Every watchlist symbol crossed with the requested days (a short list)."""
     day_array = F.array(*[F.lit(d).cast("date") for d in days])

@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "bar_csv_lines": schemas.CSV_LINES,
     "watchlist_lines": schemas.WATCHLIST_LINES,
     "market_snapshots": schemas.SNAPSHOTS,
+    "vendor_responses": schemas.ANSWERS,
 }
 
 
@@ -50,3 +51,7 @@ def read_watchlist_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_snapshots")
+
+
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "vendor_responses")

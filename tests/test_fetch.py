@@ -1,6 +1,8 @@
 import datetime as dt
 
-from barsmith.sources.fetch import fetch_day_payloads, watchlist_requests
+from barsmith.plans.daily import keep_payloads
+from barsmith.schemas import ANSWERS
+from barsmith.sources.fetch import fetch_day_payloads, payloads_of_answers, watchlist_requests
 from barsmith.sources.payloads import ingest_day_payloads
 
 
@@ -28,3 +30,27 @@ def test_fetch_runs_on_executors_and_feeds_the_daily_load(spark):
     bars = ingest_day_payloads(payloads, symbols).collect()
     assert len(bars) == 4 and {b.session_date for b in bars} == {dt.date(2024, 11, 15)}
     assert sorted(b.volume for b in bars) == [10, 10, 12, 12]
+
+
+def test_raw_answers_are_parsed_and_stored(spark, workdir):
+    """Made-up answers: bars, a refusal that carries bars, a refusal, an error page and one without results."""
+    day, bar = dt.date(2024, 11, 15), '{"t":1731661200000,"o":1,"h":2.5,"l":0.5,"c":1.5,"v":1.2e+05}'
+    bodies = [
+        ("A", 200, f'{{"status":"OK","request_id":"r1","adjusted":false,"results":[{bar},{bar}]}}'),
+        ("B", 429, f'{{"status":"ERROR","request_id":"r2","results":[{bar}]}}'),
+        ("C", 403, '{"status":"NOT_AUTHORIZED"}'),
+        ("D", 502, "<html>Bad Gateway</html>"),
+        ("E", 200, '{"status":"OK","request_id":"r5"}'),
+        ("F", 502, None),
+    ]
+    answers = spark.createDataFrame([(t, day, code, body) for t, code, body in bodies], ANSWERS)
+    rows = {r.ticker: r for r in keep_payloads(payloads_of_answers(answers), f"{workdir}/payloads").collect()}
+    assert {t: (r.request_id, r.status, r.adjusted) for t, r in rows.items()} == {
+        "A": ("r1", "OK", False),
+        "B": ("r2", "ERROR", True),
+        "C": ("C/2024-11-15", "NOT_AUTHORIZED", True),
+        "D": ("D/2024-11-15", "HTTP 502", True),
+        "E": ("r5", "OK", True),
+        "F": ("F/2024-11-15", "HTTP 502", True),
+    }
+    assert [b.v for b in rows["A"].results] == [120000.0] * 2 and all(rows[t].results is None for t in "BCDEF")
