@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the source tables under ``root`` and returns its result.
 
 Every job takes ``(spark, root)``, where ``root`` is a folder holding the
-source tables as ``<name>.parquet``.  Jobs that publish tables or files write
-them to a fresh folder under the session's shared work folder
+source tables as ``<name>.parquet``; further parameters have defaults.  Jobs that publish tables or files write
+them to the given ``folder`` where they take one, or else to a fresh one under the session's shared work folder
 (``spark.checkpoint.dir``) and return what they read back.
 """
 
@@ -56,24 +56,24 @@ def indicator_window_sweep(spark: SparkSession, root: str) -> DataFrame:
     return indicators.indicator_window_sweep(_bars(spark, root), SWEEP_PAIRS)
 
 
-def sma_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Each ticker-session's 21-bar SMA as of 11:00."""
-    return asof.sma_as_of(_bars(spark, root), AS_OF_MINUTE)
+def sma_as_of(spark: SparkSession, root: str, minute: int = AS_OF_MINUTE) -> DataFrame:
+    """Each ticker-session's 21-bar SMA as of ``minute``."""
+    return asof.sma_as_of(_bars(spark, root), minute)
 
 
-def range_ratio_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Range ratio at 11:00 of the tickers that traded in that minute."""
-    return asof.range_ratio_as_of(_bars(spark, root), AS_OF_MINUTE)
+def range_ratio_as_of(spark: SparkSession, root: str, minute: int = AS_OF_MINUTE) -> DataFrame:
+    """Range ratio at ``minute`` of the tickers that traded in it."""
+    return asof.range_ratio_as_of(_bars(spark, root), minute)
 
 
-def enrich_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched rows of the bars at 11:00, from bars up to 11:00 only."""
-    return asof.enrich_as_of(_bars(spark, root), AS_OF_MINUTE)
+def enrich_as_of(spark: SparkSession, root: str, minute: int = AS_OF_MINUTE) -> DataFrame:
+    """Enriched rows of the bars at ``minute``, from bars up to it only."""
+    return asof.enrich_as_of(_bars(spark, root), minute)
 
 
-def range_ratio_all_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Range ratio of each ticker-session's newest bar up to 11:00."""
-    return asof.range_ratio_all_as_of(_bars(spark, root), AS_OF_MINUTE)
+def range_ratio_all_as_of(spark: SparkSession, root: str, minute: int = AS_OF_MINUTE) -> DataFrame:
+    """Range ratio of each ticker-session's newest bar up to ``minute``."""
+    return asof.range_ratio_all_as_of(_bars(spark, root), minute)
 
 
 def session_close_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -268,10 +268,10 @@ def payload_triage(spark: SparkSession, root: str) -> DataFrame:
     return payloads.payload_triage(tables.read_payloads(spark, root), _symbols(spark, root))
 
 
-def lookup_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+def lookup_minute_bars(spark: SparkSession, root: str, date: str = SESSION_DATE, minute: int = LOOKUP_MINUTE) -> DataFrame:
     """Each listed symbol's payload bar at one local minute of one day."""
     return payloads.lookup_minute_bars(
-        tables.read_payloads(spark, root), _symbols(spark, root), SESSION_DATE, LOOKUP_MINUTE
+        tables.read_payloads(spark, root), _symbols(spark, root), date, minute
     )
 
 
@@ -330,37 +330,49 @@ def write_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_per_ticker(spark, out)
 
 
-def ticker_history(spark: SparkSession, root: str) -> DataFrame:
-    """History of the first listed symbol (in text order) that has bars."""
+def ticker_history(spark: SparkSession, root: str, symbol: str = "") -> DataFrame:
+    """History of ``symbol``, or else of the first listed one (in text order) that has bars."""
     out = run_folder(spark, "per_ticker")
     symbols = _symbols(spark, root)
     bars = _bars(spark, root)
     publish.write_per_ticker(indicators.enrich_series(bars), symbols, out)
+    if symbol:
+        return publish.ticker_history(spark, out, symbol)
     traded = symbols.join(bars.select("ticker").distinct(), "ticker", "left_semi")
     first = traded.agg(F.min("ticker")).first()[0]
     return publish.ticker_history(spark, out, first if first is not None else "")
 
 
-def daily_session_run(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job for one session, returning the enriched rows it published."""
+def daily_session_run(spark: SparkSession, root: str, date: str = SESSION_DATE, folder: str = "", zone: str = "UTC") -> DataFrame:
+    """The daily job for one session, returning the enriched rows it published.
+
+    ``folder`` keeps the published tables; a second run there replaces the session.
+    """
     return daily.daily_session_run(
         spark,
         tables.read_payloads(spark, root),
         tables.read_watchlist_lines(spark, root),
-        SESSION_DATE,
-        run_folder(spark, "daily"),
+        date,
+        folder or run_folder(spark, "daily"),
+        zone,
     )
 
 
-def backfill_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job over a date range, resumable, returning the enriched rows."""
+def backfill_sessions(
+    spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST, folder: str = "", zone: str = "UTC"
+) -> DataFrame:
+    """The daily job over a date range, returning the enriched rows.
+
+    ``folder`` keeps the published tables; after a stop, a run with the same folder goes on where it ended.
+    """
     return daily.backfill_sessions(
         spark,
         tables.read_payloads(spark, root),
         tables.read_watchlist_lines(spark, root),
-        BACKFILL_FIRST,
-        BACKFILL_LAST,
-        run_folder(spark, "backfill"),
+        first,
+        last,
+        folder or run_folder(spark, "backfill"),
+        zone,
     )
 
 
