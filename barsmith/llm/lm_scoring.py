@@ -1,12 +1,14 @@
 """Score documents by how much more a target language model likes them than a background one.
 
-Both models are interpolated bigram models over one shared vocabulary of hashed words, with the
+Both models are interpolated bigram models over one shared vocabulary, with the
 same smoothing.  The background's counts are scaled to the target's number of words, so
 neither gains from having read more.  A document's score is the difference of its losses
 per word: the lower, the closer to the target texts.
 
-Counts cover every document.  Tables have a fixed size, so what is merged and
-broadcast stays bounded; words or pairs that share a cell share its count.
+Every distinct word and pair is counted apart, told from others by a 64-bit hash.  The counts are
+dealt over ranges of these hashes, and the texts over blocks; both grow in number with
+the corpus, not in size.  A block asks every range once for the counts of its distinct words and
+pairs, so a very common one costs a range no more than one entry per block.
 """
 
 from __future__ import annotations
@@ -15,58 +17,121 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barsmith.llm.blocks import SPARSE, merged_table, sparse_rows
 from barsmith.llm.bytegrams import chunks, joined, mix, prepare_workers, sums_per_text, word_hashes, words
 
-WORD_BITS = 18
-PAIR_BITS = 21
+BLOCK_BYTES = 8 << 20  # text per block
+RANGE_BYTES = 4 << 20  # text per range of hashes
 SMOOTHING = 4.0
-_WIDTH = (1 << WORD_BITS) + (1 << PAIR_BITS)
+_START = np.uint64(0)  # stands before a text's first word
+_ONE = np.uint64(1)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary ids, pair cells, and for each text the range of its words; a text's first word follows id 0."""
-    data, offsets = joined(texts, lower=True)
-    starts, ends = words(data)
-    ids = (word_hashes(data, starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    bounds = np.searchsorted(starts, offsets)
-    before = np.concatenate([[0], ids[:-1]]).astype(np.int64) if len(ids) else ids
-    before[bounds[:-1][np.diff(bounds) > 0]] = 0
-    pairs = (mix((before.astype(np.uint64) << np.uint64(WORD_BITS)) + ids.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return ids, before, pairs + (1 << WORD_BITS), bounds
+class _Block:
+    """The distinct words and pairs of some texts, and where each word of the texts finds them.
 
+    Hashes of words are even, those of pairs odd.
+    """
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """Counts of words, then of pairs, over every ``text``."""
-    prepare_workers(texts.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(_WIDTH, dtype=np.int64)
-        for batch in batches:
-            for a, b in chunks(batch.column(0)):
-                ids, _, pairs, _ = _tokens(batch.column(0).slice(a, b - a))
-                table += np.bincount(ids, minlength=_WIDTH)
-                table += np.bincount(pairs, minlength=_WIDTH)
-        used = np.flatnonzero(table)
-        if len(used):
-            yield sparse_rows(used, table[used])
-
-    return merged_table(texts.select("text").mapInArrow(count, SPARSE), _WIDTH)[0]
-
-
-class Bigrams:
-    """Smoothed bigram probabilities from a count table scaled to ``total`` words."""
-
-    def __init__(self, counts: np.ndarray, total: float):
-        self.counts = (counts * (total / max(1, counts[: 1 << WORD_BITS].sum()))).astype(np.float32)
-        self.total = total
-
-    def loss(self, ids: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log probability of every word after the one before it."""
-        single = (self.counts[ids] + 1.0) / (self.total + (1 << WORD_BITS))
-        return -np.log((self.counts[pairs] + SMOOTHING * single) / (np.maximum(self.counts[before], self.counts[pairs]) + SMOOTHING))
+    def __init__(self, texts: list[pa.Array]):
+        own, pairs, sizes = [np.array([_START])], [], []
+        for part in texts:
+            for a, b in chunks(part):
+                data, offsets = joined(part.slice(a, b - a), lower=True)
+                starts, ends = words(data)
+                ids = word_hashes(data, starts, ends) & ~_ONE
+                bounds = np.searchsorted(starts, offsets)
+                before = np.concatenate([[_START], ids])[:-1]
+                before[bounds[:-1][np.diff(bounds) > 0]] = _START
+                own.append(ids)
+                pairs.append(mix(mix(before) + ids) | _ONE)
+                sizes.append(np.diff(bounds))
+        self.sizes = np.concatenate(sizes) if sizes else np.zeros(0, dtype=np.int64)
+        self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.keys, place = np.unique(np.concatenate([*own, *pairs]), return_inverse=True)
+        n = int(self.bounds[-1])
+        self.word, self.pair = place[1 : n + 1], place[n + 1 :]
+        firsts = self.bounds[:-1][self.sizes > 0]
+        self.before = place[:n].copy()
+        self.before[firsts] = place[0]
+        self.counts = np.bincount(place, minlength=len(self.keys))
+        self.counts[place[0]] = len(firsts)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all lowest bytes first, so that small ones compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _request(texts: list[pa.Array], ranges: int, block: int | None) -> pa.RecordBatch:
+    """For every range the gaps between the hashes that the texts hold there, and their counts; no ``block`` asks for no answer."""
+    own = _Block(texts)
+    of = ((own.keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    ends = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
+    spans = list(zip(ends[:-1], ends[1:]))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(range(ranges), pa.int32()),
+            pa.array([block] * ranges, pa.int64()),
+            pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
+            pa.array([_packed(own.counts[a:b]) for a, b in spans], pa.binary()),
+        ],
+        names=["range", "block", "gaps", "counts"],
+    )
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The counts in all target texts and in all documents of what each block asks for in one range, and the range's totals."""
+    keys = [np.cumsum(_unpacked(x).view(np.uint64), dtype=np.uint64) for x in asked.column("gaps").to_pylist()]
+    counts = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
+    target = np.asarray(asked.column("block").is_null())
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sizes = np.array([len(k) for k in keys])
+    of_target = np.repeat(target, sizes)
+    near, wide = np.zeros(len(known), dtype=np.int64), np.zeros(len(known), dtype=np.int64)
+    np.add.at(near, place[of_target], counts[of_target])
+    np.add.at(wide, place[~of_target], counts[~of_target])
+    word = (known & _ONE == 0) & (known != _START)
+    ends = np.cumsum(sizes)
+    asking = np.flatnonzero(~target)
+    spans = [place[ends[k] - sizes[k] : ends[k]] for k in asking]
+    totals = [pa.array([int(x)] * len(asking), pa.int64()) for x in (word.sum(), near[word].sum(), wide[word].sum())]
+    return pa.table(
+        [
+            asked.column("block").take(pa.array(asking)),
+            asked.column("range").take(pa.array(asking)),
+            pa.array([_packed(near[s]) for s in spans], pa.binary()),
+            pa.array([_packed(wide[s]) for s in spans], pa.binary()),
+            *totals,
+        ],
+        names=["block", "range", "near", "wide", "vocabulary", "near_words", "wide_words"],
+    )
+
+
+def _losses(own: _Block, counts: np.ndarray, scale: float, total: float, vocabulary: int) -> np.ndarray:
+    """Mean negative log probability of each text's words after the ones before them."""
+    counts = counts * scale
+    single = (counts[own.word] + 1.0) / (total + vocabulary)
+    loss = -np.log((counts[own.pair] + SMOOTHING * single) / (counts[own.before] + SMOOTHING))
+    return sums_per_text(np.arange(len(loss)), loss, own.bounds) / np.maximum(own.sizes, 1)
+
+
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    own = _Block(docs.column("text").chunks)
+    answers = answers.sort_by("range")
+    near, wide = (np.concatenate([_unpacked(x) for x in answers.column(name).to_pylist()]) for name in ("near", "wide"))
+    vocabulary, near_words, wide_words = (pc.sum(answers.column(name)).as_py() for name in ("vocabulary", "near_words", "wide_words"))
+    total = float(max(1, near_words))
+    losses = [_losses(own, near, total / max(1, near_words), total, vocabulary), _losses(own, wide, total / max(1, wide_words), total, vocabulary)]
+    columns = [pa.array(x, pa.float64(), mask=own.sizes == 0) for x in (*losses, losses[0] - losses[1])]
+    return pa.table([docs.column("doc_id"), pa.array(own.sizes, pa.int64()), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
 def score_by_target(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -75,19 +140,30 @@ def score_by_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``target`` holds the texts to resemble; the background is all of ``docs``.  Documents without
     words (null, empty or blank texts) have null losses and a null score.  Other columns are ignored.
     """
-    near, wide = count_words(target), count_words(docs)
-    total = float(max(1, near[: 1 << WORD_BITS].sum()))
-    models = docs.sparkSession.sparkContext.broadcast((Bigrams(near, total), Bigrams(wide, total)))
+    prepare_workers(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges, limit = size // RANGE_BYTES + 1, BLOCK_BYTES
+    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // limit + 1)).alias("block"))
+
+    def ask(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_request(table.column("text").chunks, ranges, table.column("block")[0].as_py())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, read = [], 0
         for batch in batches:
-            for a, b in chunks(batch.column(1)):
-                ids, before, pairs, bounds = _tokens(batch.column(1).slice(a, b - a))
-                size = np.diff(bounds)
-                losses = [sums_per_text(np.arange(len(ids)), m.loss(ids, before, pairs), bounds) / np.maximum(size, 1) for m in models.value]
-                columns = [pa.array(x, pa.float64(), mask=size == 0) for x in (*losses, losses[0] - losses[1])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(size, pa.int64()), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"]
-                )
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+            held.append(batch.column(0))
+            read += batch.nbytes
+            if read >= limit:
+                yield _request(held, ranges, None)
+                held, read = [], 0
+        if held:
+            yield _request(held, ranges, None)
+
+    request = "range int, block long, gaps binary, counts binary"
+    asked = blocks.groupBy("block").applyInArrow(ask, request).unionByName(target.select("text").mapInArrow(tell, request))
+    answers = asked.groupBy("range").applyInArrow(
+        _answer, "block long, range int, near binary, wide binary, vocabulary long, near_words long, wide_words long"
+    )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score, "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    )

@@ -1,8 +1,10 @@
 """Scoring, tokens, chats, fingerprints and mixing on small made-up rows."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,30 @@ def test_target_texts_score_lower(spark):
     assert found[900].score is None and found[901].score is None and found[902].n_words == 1
 
 
+def test_losses_count_every_word_and_pair_apart(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 100_000)
+    rng = random.Random(8)
+    texts = [[f"w{int(rng.paretovariate(0.3)) % 30_000}" for _ in range(rng.randint(1, 200))] for _ in range(800)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs, docs.where("doc_id % 4 = 0")).collect()}
+
+    def model(own):
+        single = Counter(w for t in own for w in t)
+        pairs = Counter(p for t in own for p in zip([None, *t], t))
+        return single + Counter({None: len(own)}), pairs, single.total()
+
+    near, wide = model(texts[::4]), model(texts)
+    total, vocabulary = near[2], len({w for t in texts for w in t})
+    for k, text in enumerate(texts):
+        for (single, pairs, size), got in ((near, found[k].target_loss), (wide, found[k].background_loss)):
+            scale, loss = total / size, 0.0
+            for before, word in zip([None, *text], text):
+                alone = (single[word] * scale + 1) / (total + vocabulary)
+                loss -= math.log((pairs[before, word] * scale + 4 * alone) / (single[before] * scale + 4))
+            assert got == pytest.approx(loss / len(text), rel=1e-9)
+
+
 def test_chats_read_back(spark):
     # Made-up turns, full of marks that a template could mistake for its own.
     nasty = ["<|end|>", "<\\|end|>", "<<|user|>", "a<|next|>b", "<\\", "<", "|>", "</s>[INST]", "$1 \\ \n", "", None, "é𝄞<|"]
