@@ -83,19 +83,21 @@ def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray, limit: f
     return copies
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, limit: int = 2) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, limit: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` for every row of ``docs``.
 
     Size is the number of words; a null text has none, and documents without words get one copy.
     Documents of one source and size get equal copies or differ by one, in an order fixed by their ids, so reruns agree.
-    A null source is a source of its own.  Other columns are ignored.
+    A null source is a source of its own.  The columns named in ``keep`` follow, so that rows with
+    null or repeated ids need no join to get their text back; others are ignored.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     shared_work_dir(spark)
     words = F.coalesce(F.expr(r"regexp_count(text, '[^ \\t-\\r]+')"), F.lit(0)).cast("long")
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int")
-    sizes = docs.select("doc_id", "source", words.alias("size"), shard.alias("shard")).checkpoint()
+    sized = docs.select("doc_id", "source", words.alias("size"), shard.alias("shard"), *keep)
+    sizes = sized.select("doc_id", "source", "size", "shard").checkpoint()
     cells = sizes.groupBy("source", "size", "shard").agg(F.count("*").alias("n"))
     targets = source_targets(sizes, weights, share, limit)
     told = cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -118,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     turn = F.row_number().over(Window.partitionBy("source", "size", "shard").orderBy(F.xxhash64("doc_id", "size"), "doc_id"))
     copies = F.col("each") + (turn <= F.col("more")).cast("long")
     return (
-        sizes.join(plan, same)
+        (sized if keep else sizes).join(plan, same)
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
     )

@@ -24,10 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group whose 3-word SimHash fingerprints link at two bits or fewer."""
-    groups = simhash_dedup.near_duplicate_groups(docs, shingle=3, max_distance=2)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.select(COLUMNS).join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    """The document with the smallest id of each group whose 3-word SimHash fingerprints link at two bits or fewer.
+
+    Rows that share an id are told apart by their texts, and one of equal rows stays.  Rows without an id all stay.
+    """
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    known = rows.where("doc_id IS NOT NULL")
+    groups = simhash_dedup.near_duplicate_groups(known.select(F.col("row").alias("doc_id"), "text"), shingle=3, max_distance=2)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(known.select("doc_id", "row").distinct(), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.*")
+    kept = known.join(first, ["doc_id", "row"], "left_semi").dropDuplicates(["doc_id", "row"])
+    return kept.unionByName(rows.where("doc_id IS NULL")).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,8 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the source mix takes it."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.select(COLUMNS).join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(COLUMNS)
+    mixed = mixing.mix_sources(docs, keep=[c for c in COLUMNS if c not in ("doc_id", "source")]).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
