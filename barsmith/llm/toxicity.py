@@ -112,18 +112,21 @@ def train(texts: list[str], labels: np.ndarray, size: int = 8, epochs: int = 6,
 def fit(docs: DataFrame, labels: DataFrame, per_label: dict[int, int] | None = None) -> Model:
     """Train on the texts of about the stated number of ``labels`` rows (``doc_id``, ``toxic`` 0 or 1) per label.
 
+    Labels of documents without a text in ``docs`` don't count.  Where all others are clean, or none is left, no
+    text is toxic; where all are toxic, every text is.
     The sample is drawn by a hash of doc_id, so reruns agree; its size bounds the join and what reaches the driver.
     """
     per_label = per_label or PER_LABEL
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.join(docs.where("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
     counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
     for label, rows in per_label.items():
         share = F.when(F.col("toxic") == label, min(1.0, rows / max(1, counts.get(label, 0)))).otherwise(share)
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share)
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    if rows["toxic"].nunique() < 2:  # nothing to tell apart: the labels there are decide
-        return Model(np.zeros(1 << BUCKET_BITS), 50.0 if counts.get(1) else -50.0)
+    if rows["toxic"].nunique() < 2:  # nothing to tell apart: the label there is decides
+        return Model(np.zeros(1 << BUCKET_BITS), 50.0 if counts.get(1) and not counts.get(0) else -50.0)
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
 
 

@@ -51,6 +51,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(odd.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
 
 
+def test_toxic_labels_of_other_documents_reject_nothing(spark):
+    docs = spark.createDataFrame([(k, f"plain words {k}") for k in range(20)] + [(50, None)], "doc_id long, text string")
+    clean, other, toxic = [(k, 0) for k in range(10)], [(k, 1) for k in range(50, 90)], [(k, 1) for k in range(10)]
+    for rows, verdict in ((clean + other, 0), (other, 0), (toxic + [(99, 0)], 1)):
+        model = toxicity.fit(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
+        assert {r.predicted for r in toxicity.score_toxicity(docs, model).collect()} == {verdict}
+
+
 def test_language_on_held_out_texts(spark):
     docs = table(spark, "documents", "sf0.01")
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
