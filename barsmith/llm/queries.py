@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, embedding_dedup, language_id, lm_scoring, mixing, simhash_dedup, substring_dedup, toxicity
+from barsmith.llm import bpe, embedding_dedup, infilling, language_id, lm_scoring, mixing, packing, ranked_search, simhash_dedup, substring_dedup, toxicity
 
 
 SENT_IDS = 1_000_000  # about 32 MB
@@ -89,3 +89,19 @@ def digest_tokens(decoded: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, with sources weighing 5, 2, 1 in turn."""
     return mixing.mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048, with a checksum of each piece."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def infilling_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Cuts and form of every document rearranged for infilling, with digests of the output and of the text rebuilt from it."""
+    return infilling.digests(infilling.source_pieces(infilling.output_pieces(_table(spark, root, "documents"))))
