@@ -191,6 +191,11 @@ def enrich_series(
     are emitted.  ``cap_before_shuffle`` is explained in :func:`rolling_indicators`.
     """
     rolled = rolling_indicators(bars, sma_bars, ratio_bars, cap_before_shuffle=cap_before_shuffle)
+    return enriched_rows(rolled, ratio_bars, grid_start, grid_end)
+
+
+def enriched_rows(rolled: DataFrame, ratio_bars: int = RATIO_BARS, grid_start: int = GRID_START, grid_end: int = GRID_END) -> DataFrame:
+    """The rows that :func:`enrich_series` emits, from what :func:`rolling_indicators` gave."""
     emitted = rolled.where(on_grid("time", grid_start, grid_end) & (F.col(_MINUTE_RANK) <= ratio_bars))
     return project_enriched(emitted).select(*ENRICHED_COLUMNS)
 

@@ -2,8 +2,8 @@
 
 Each step writes a table and the next step reads that table back, so lineage
 is cut at every sink and a lost executor costs at most one step's recompute.
-Every write replaces session D statically, which makes a rerun idempotent and
-leaves other sessions untouched.
+The indicator windows are computed once and stored for all outputs.  Every write replaces session D, which makes a rerun
+idempotent and leaves other sessions untouched; the bar tables switch to the new session in one step.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.operators.indicators import enrich_series
-from barsmith.operators.reports import range_ratio_report_from_enriched, sma_report
-from barsmith.plans import sinks
-from barsmith.plans.publish import write_per_ticker, write_reports
+from barsmith.operators.indicators import enriched_rows
+from barsmith.operators.reports import range_ratio_report_from_enriched, sma_report_from_rolled
+from barsmith.plans import session_tables, sinks
+from barsmith.plans.publish import stored_windows, write_per_ticker, write_reports
 from barsmith.schemas import BARS, ENRICHED, ENRICHED_COLUMNS, PAYLOADS
 from barsmith.sources.payloads import ingest_day_payloads
 from barsmith.sources.watchlist import scan_watchlist
@@ -80,8 +80,13 @@ def day_bars(payloads: DataFrame, symbols: DataFrame, session_date: str, tz: str
 
 
 def reload_session(bars: DataFrame, raw_location: str, session_date: str) -> None:
-    """Replace session D of the raw bar table with ``bars``; other days stay."""
-    sinks.replace_session(bars, raw_location, BARS, session_date)
+    """Replace session D of the raw bar table with ``bars``, in one step and even with none; other days stay."""
+    day = one_session(bars.sparkSession, session_date)
+    session_tables.replace(bars.where(F.col("session_date") == F.lit(session_date).cast("date")), raw_location, BARS, day)
+
+
+def one_session(spark: SparkSession, session_date: str) -> DataFrame:
+    return spark.range(1).select(F.lit(session_date).cast("date").alias("session_date"))
 
 
 def daily_session_run(
@@ -97,19 +102,15 @@ def daily_session_run(
     day = F.col("session_date") == F.lit(session_date).cast("date")
     symbols = scan_watchlist(watchlist_lines)
 
-    # Files sorted by symbol and minute let readers skip row groups by their statistics.
-    bars = day_bars(payloads, symbols, session_date, tz).sortWithinPartitions("ticker", "time")
+    bars = day_bars(payloads, symbols, session_date, tz)
     reload_session(bars, layout.raw, session_date)
-    raw_day = sinks.read_table(spark, layout.raw, BARS).where(day)
+    raw_day = session_tables.read(spark, layout.raw, BARS).where(day)
 
-    enriched = enrich_series(raw_day).sortWithinPartitions("stock", "time")
-    sinks.replace_session(enriched, layout.enriched, ENRICHED, session_date)
-    published = sinks.read_table(spark, layout.enriched, ENRICHED).where(day).select(*ENRICHED_COLUMNS)
-
-    write_per_ticker(published, symbols, layout.per_ticker, session_date)
-    write_reports(
-        sma_report(raw_day), range_ratio_report_from_enriched(published), layout.reports, session_date
-    )
+    with stored_windows(raw_day) as rolled:
+        session_tables.replace(enriched_rows(rolled), layout.enriched, ENRICHED, one_session(spark, session_date))
+        published = session_tables.read(spark, layout.enriched, ENRICHED).where(day).select(*ENRICHED_COLUMNS)
+        write_per_ticker(published, symbols, layout.per_ticker, session_date)
+        write_reports(sma_report_from_rolled(rolled), range_ratio_report_from_enriched(published), layout.reports, session_date)
     return published
 
 
@@ -164,5 +165,5 @@ def backfill_sessions(
         record_finished(spark, layout, day)
     if not sinks.path_exists(spark, layout.enriched):
         return spark.createDataFrame([], ENRICHED)
-    out = sinks.read_table(spark, layout.enriched, ENRICHED)
+    out = session_tables.read(spark, layout.enriched, ENRICHED)
     return out.where((F.col("session_date") >= lo) & (F.col("session_date") <= hi)).select(*ENRICHED_COLUMNS)

@@ -8,6 +8,7 @@ them to the given ``folder`` where they take one, or else to a fresh one under t
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.times import hhmm_to_epoch_ms
 from barsmith.operators import activity, asof, backtest, candles, indicators, quality, rankings, reports
-from barsmith.plans import daily, publish, sinks
-from barsmith.schemas import BARS, STORED_BARS
+from barsmith.plans import daily, publish, repair, session_tables, sinks
+from barsmith.schemas import BARS, ENRICHED, STORED_BARS
 from barsmith.session import run_folder
 from barsmith.sources import csv_bars, fetch, payloads, snapshots, tables, watchlist
+from barsmith.streaming.enrich import kept_bars
 
 # Defaults for the parameterised jobs.
 AS_OF_MINUTE = 1100
@@ -109,14 +111,24 @@ def enrich_all_sources(spark: SparkSession, root: str) -> DataFrame:
 # Reports ------------------------------------------------------------------
 
 
-def sma_report(spark: SparkSession, root: str) -> DataFrame:
-    """Dense daily SMA report lines."""
-    return reports.sma_report(_bars(spark, root))
+def sma_report(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Dense daily SMA report, written as one text report per session under ``sma/`` and read back.
 
+    A second run into the same ``folder`` replaces the reports of its sessions.
+    """
+    out = folder or run_folder(spark, "reports")
+    publish.write_report(reports.sma_report(_bars(spark, root)), out, "sma")
+    return publish.read_report(spark, out, "sma")
+
+
+def range_ratio_report(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Sparse daily range-ratio report, written as one text report per session under ``rr/`` and read back.
 
-def range_ratio_report(spark: SparkSession, root: str) -> DataFrame:
-    """Sparse daily range-ratio report lines."""
-    return reports.range_ratio_report(_bars(spark, root))
+    A second run into the same ``folder`` replaces the reports of its sessions.
+    """
+    out = folder or run_folder(spark, "reports")
+    publish.write_report(reports.range_ratio_report(_bars(spark, root)), out, "rr")
+    return publish.read_report(spark, out, "rr")
 
 
 def carry_forward_close(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +139,9 @@ def carry_forward_close(spark: SparkSession, root: str) -> DataFrame:
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
     """Both reports written as per-session text files and read back."""
     out = run_folder(spark, "reports")
-    bars = _bars(spark, root)
-    publish.write_reports(reports.sma_report(bars), reports.range_ratio_report(bars), out)
+    with publish.stored_windows(_bars(spark, root)) as rolled:
+        ratios = reports.range_ratio_report_from_enriched(indicators.enriched_rows(rolled))
+        publish.write_reports(reports.sma_report_from_rolled(rolled), ratios, out)
     return publish.read_reports(spark, out)
 
 
@@ -343,6 +356,40 @@ def ticker_history(spark: SparkSession, root: str, symbol: str = "") -> DataFram
     return publish.ticker_history(spark, out, first if first is not None else "")
 
 
+def named_session_tables(spark: SparkSession, root: str, raw: str = "", enriched: str = "", active: str = "") -> DataFrame:
+    """Load all sessions into three tables that users query by name, and count what each session holds there.
+
+    ``raw`` holds the stored bars, ``enriched`` the bars with indicators and ``active`` the tickers by midday minute.  Tables that
+    don't exist are created; sessions loaded again are replaced and others stay.  To prove that, the load
+    runs twice.  Names not given are made from the source folder, so that different sources don't mix.
+    """
+    bars = _bars(spark, root)
+    sessions = bars.select("session_date").distinct()
+    own = hashlib.sha256(root.encode()).hexdigest()[:12]
+    rows = {"raw": bars, "enriched": indicators.enrich_series(bars), "active": activity.active_tickers_by_minute(bars)}
+    names = {"raw": raw or f"raw_bars_{own}", "enriched": enriched or f"enriched_bars_{own}", "active": active or f"active_tickers_{own}"}
+    for role, found in [*rows.items()] * 2:
+        location = session_tables.open_named(spark, names[role], found.schema)
+        session_tables.replace(found, location, found.schema, sessions)
+    counts = []
+    for role, name in names.items():
+        symbol = "stock" if role == "enriched" else "ticker"
+        counts.append(spark.table(name).groupBy("session_date").agg(F.count("*").alias("rows"), F.count_distinct(symbol).alias("tickers")).select(F.lit(role).alias("role"), "session_date", "rows", "tickers"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def repair_late_sessions(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Complete the enriched table that a stream published in ``folder``, and list the minutes of every repaired series.
+
+    Without a folder, the job first publishes what the stream would have given for the stored bars.
+    """
+    bars = tables.read_minute_bars(spark, root)
+    if not folder:
+        folder = run_folder(spark, "published")
+        session_tables.replace(indicators.enrich_series(kept_bars(bars)), folder, ENRICHED)
+    return repair.repair_late_sessions(bars, folder)
+
+
 def daily_session_run(spark: SparkSession, root: str, date: str = SESSION_DATE, folder: str = "", zone: str = "UTC") -> DataFrame:
     """The daily job for one session, returning the enriched rows it published.
 

@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -105,8 +106,9 @@ def append(
     partition_cols: Sequence[str] = ("session_date",),
     fmt: str = "parquet",
 ) -> None:
-    """Append rows; existing partitions keep their rows."""
-    _insert(df.select(*[f.name for f in schema.fields]), location, schema, partition_cols, False, fmt=fmt)
+    """Append rows; existing partitions keep their rows, and each gets few new files."""
+    rows = df.select(*[f.name for f in schema.fields]).hint("rebalance", *map(F.col, partition_cols))
+    _insert(rows, location, schema, partition_cols, False, fmt=fmt)
 
 
 def replace_sessions(
@@ -153,6 +155,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """True when a path matches ``pattern``; ``*`` stands for any name of one level."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def remove_own_folder(spark: SparkSession, location: str) -> None:
     """Delete a staging folder that the calling job created in this run."""
     jvm = spark.sparkContext._jvm
