@@ -8,10 +8,11 @@ aggregation, joined back to the lines (AQE splits a skewed, oversized file).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.schemas import BAR_COLUMNS
+from barsmith.session import run_folder
 
 FIELDS = ["ticker", "time", "open", "high", "low", "close", "volume"]
 _TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in FIELDS)
@@ -101,19 +102,26 @@ def load_bars_csv(csv_lines: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS)
 
 
-def read_uploaded_files(spark, path: str) -> DataFrame:
+def read_uploaded_files(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded CSV files as lines: (file_name, line_no, line), ready for the load.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact, then
-    split into lines on executors; files are spread over tasks, so this suits
-    many upload-sized files.  ``file_name`` keeps the path from the
-    ``uploads/<session date>/`` folder on, which is where the load takes the
-    session date from.
+    Many tasks can read one file.  Lines are counted in each block of a file, and a running count over its
+    blocks gives exact line numbers.  The lines are kept in the shared folder first, so that
+    both steps see the same blocks.  ``file_name`` keeps the path from the ``uploads/<session date>/`` folder on,
+    which is where the load takes the session date from.  A final newline ends the last line; an empty file has no lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"(uploads/.*)$", 1).alias("file_name"), "value"
-    )
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    block = ["file_name", "block"]
+    folder = run_folder(spark, "uploaded_lines")
+    spark.read.option("lineSep", "\n").text(path).select(
+        F.regexp_extract("_metadata.file_path", r"(uploads/.*)$", 1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    ).write.parquet(folder)
+    lines = spark.read.schema("file_name string, block long, place long, line string").parquet(folder)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.count(F.lit(1)).alias("held"))
+    before = blocks.select(*block, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("place"))
+    numbered = lines.withColumn("within", within).join(before, block)
+    return numbered.select("file_name", (F.col("before") + F.col("within")).cast("int").alias("line_no"), "line")

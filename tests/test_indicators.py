@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import enrich_series, indicator_window_sweep
 from barsmith.operators.reports import range_ratio_report, sma_report
-from tests.bars_fixture import GOLDEN_ROWS, SESSION, brute_force_enrich, golden_bars
+from tests.bars_fixture import BARS_DDL, GOLDEN_ROWS, SESSION, brute_force_enrich, golden_bars
 
 
 @pytest.fixture(scope="module")
@@ -254,3 +255,27 @@ def test_mean_keeps_small_prices_and_skips_closes_that_are_no_numbers(spark):
     assert sma_as_of(bars, 931).first().sma21 == got[931]
     frame = pd.DataFrame(rows, columns=BARS.fieldNames())
     assert dict(zip(frame.time, _roll(frame, 21, 20)._sma)) == got
+
+
+def test_first_bars_of_one_large_session_are_counted_by_many_tasks(spark):
+    from barsmith.operators import rankings
+
+    # Invented bars: BIG has 4,000 with repeats and nulls, a second series stays below the cap.
+    rng = random.Random(4)
+    rows = [("BIG", SESSION, rng.randrange(900, 960), rng.choice([None, 1.0, 2.0, 3.0]), 1.0, 1.0, rng.random(), k % 5) for k in range(3900)]
+    rows += rows[:100] + [("SMALL", SESSION, 930, 1.0, 1.0, 1.0, 1.0, k) for k in range(50)]
+    bars = spark.createDataFrame(rows, BARS_DDL)
+    big = sorted((r for r in rows if r[0] == "BIG"), key=lambda r: [(v is not None, v or 0) for v in r[2:7]])
+    for n in (60, 1777, 3999):
+        found = [tuple(r) for r in rankings.first_n_bars(bars, n).collect()]
+        assert Counter(r[:7] for r in found if r[0] == "BIG") == Counter(r[:7] for r in big[:n])
+        assert sum(r[0] == "SMALL" for r in found) == 50
+    # Spark would join ranges as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = rankings.in_ranges(bars.where("ticker = 'BIG'"))
+        assert Counter(tuple(r)[:7] for r in rankings._first_of_ranges(ranged, 1777).collect()) == Counter(r[:7] for r in big[:1777])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = ranged.groupBy("_range").agg(F.sum("_copies").alias("bars")).collect()
+    assert len(ranges) == 8 and max(r.bars for r in ranges) < 1500
