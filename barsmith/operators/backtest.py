@@ -1,26 +1,36 @@
-"""Trades that follow the moving average: in while a ticker closes above it, out when it closes below."""
+"""Trades that follow the moving average: in while a ticker closes above it, out when it closes below.
+
+The length of the average can be chosen anew for every session, from what each length gained before.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.grid import on_grid
 from barsmith.operators.candles import SAME, apply_corrections
-from barsmith.operators.indicators import enrich_series
+from barsmith.operators.indicators import SMA_BARS, enrich_series
 from barsmith.schemas import BAR_COLUMNS
 
+SMA_LENGTHS = (9, 21, 50)
+PAST_SESSIONS = 5
+TIED = 1e-9  # gains this close to the greatest are as good
 
-def backtest_sma_cross(stored: DataFrame) -> DataFrame:
+
+def backtest_sma_cross(stored: DataFrame, sma_bars: int = SMA_BARS) -> DataFrame:
     """One row per trade on the corrected bars, each (stock, session_date) traded alone.
 
-    Buys at the first close above the 21-bar average and sells at the next one below it, or at the
+    Buys at the first close above the average over ``sma_bars`` bars and sells at the next one below it, or at the
     session's last bar, where nothing is bought.  Bars without a close (null or NaN) or an average take no part.
 
     Only bars on which the position changes are kept, so no row looks at more than its own session.
     All windows share one shuffle and one sort.
     """
     # Corrected bars have one row per minute, so no minute needs capping first.
-    enriched = enrich_series(apply_corrections(stored).select(*BAR_COLUMNS), cap_before_shuffle=False)
+    enriched = enrich_series(apply_corrections(stored).select(*BAR_COLUMNS), sma_bars, cap_before_shuffle=False)
     rows = enriched.where("close IS NOT NULL AND NOT isnan(close) AND sma21 IS NOT NULL").select("stock", "session_date", "time", "close", "sma21")
     session = Window.partitionBy("stock", "session_date").orderBy("time")
     level = F.abs(F.col("close") - F.col("sma21")) <= SAME * F.abs("close")
@@ -47,3 +57,27 @@ def backtest_sma_cross(stored: DataFrame) -> DataFrame:
     ).where(~F.col("_held"))
     paid = F.when(F.col("entry_price") != 0, F.col("entry_price"))
     return trades.drop("_held").withColumn("gain", (F.col("exit_price") - F.col("entry_price")) / paid)
+
+
+def walk_forward_backtest(stored: DataFrame, lengths: Sequence[int] = SMA_LENGTHS, past_sessions: int = PAST_SESSIONS) -> DataFrame:
+    """Per stock and session, the length that gained most in the sessions just before, and what it then gained.
+
+    A stock's sessions are the days on which it has a grid bar with a close; the first ``past_sessions`` of them only teach.  The
+    smallest of equally good lengths is taken.  Trades without a gain are counted but add nothing.  Only one row per session and
+    length crosses sessions, so later sessions never change earlier rows.
+    """
+    gains = None
+    for n in lengths:
+        own = backtest_sma_cross(stored, n).groupBy("stock", "session_date").agg(F.count("*").alias("trades"), F.sum("gain").alias("gain"))
+        own = own.withColumn("sma_bars", F.lit(n))
+        gains = own if gains is None else gains.unionByName(own)
+    traded = apply_corrections(stored).where(on_grid("time") & F.col("close").isNotNull() & ~F.isnan("close"))
+    sessions = traded.select(F.col("ticker").alias("stock"), "session_date").distinct()
+    tried = sessions.withColumn("sma_bars", F.explode(F.array(*map(F.lit, lengths)))).join(gains, ["stock", "session_date", "sma_bars"], "left")
+    tried = tried.select("stock", "session_date", "sma_bars", F.coalesce("trades", F.lit(0)).alias("trades"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    order = Window.partitionBy("stock", "sma_bars").orderBy("session_date")
+    learnt = tried.select("*", F.sum("gain").over(order.rowsBetween(-past_sessions, -1)).alias("past_gain"), F.row_number().over(order).alias("_place"))
+    choices = F.array_sort(F.collect_list(F.struct("sma_bars", "past_gain", "trades", "gain")))
+    ready = learnt.where(F.col("_place") > past_sessions).groupBy("stock", "session_date").agg(choices.alias("_tried"), F.max("past_gain").alias("_most"))
+    taken = F.filter("_tried", lambda t: t["past_gain"] >= F.col("_most") - TIED)[0]
+    return ready.select("stock", "session_date", taken.alias("_taken")).select("stock", "session_date", "_taken.*")

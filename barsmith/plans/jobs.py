@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.times import hhmm_to_epoch_ms
-from barsmith.operators import activity, asof, backtest, candles, indicators, quality, rankings, reports
+from barsmith.operators import activity, asof, backtest, candles, indicators, quality, rankings, reports, volume
+from barsmith.operators.feeds import merge_bar_feeds as merge_feeds
 from barsmith.plans import daily, publish, repair, session_tables, sinks
 from barsmith.schemas import BARS, ENRICHED, STORED_BARS
 from barsmith.session import run_folder
@@ -168,6 +169,33 @@ def backtest_sma_cross(spark: SparkSession, root: str) -> DataFrame:
     return backtest.backtest_sma_cross(tables.read_minute_bars(spark, root))
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and session, the average length that did best before, and what it gained then."""
+    return backtest.walk_forward_backtest(tables.read_minute_bars(spark, root))
+
+
+def relative_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Volume so far against what is usual by the same minute, for every grid bar."""
+    return volume.relative_volume(tables.read_minute_bars(spark, root))
+
+
+def merge_bar_feeds(spark: SparkSession, root: str, trust: str = "stored,payload,csv", folder: str = "") -> DataFrame:
+    """Stored bars, vendor payloads and uploaded CSV files as one bar table, which is written and read back.
+
+    ``trust`` lists the feeds from the most trusted on.
+    """
+    vendor = payloads.ingest_day_payloads(tables.read_payloads(spark, root), _symbols(spark, root), tz="America/New_York")
+    feeds = {
+        "stored": candles.apply_corrections(tables.read_minute_bars(spark, root)),
+        "payload": vendor.where("session_date IS NOT NULL AND time IS NOT NULL"),
+        "csv": csv_bars.load_bars_csv(tables.read_csv_lines(spark, root)),
+    }
+    out = folder or run_folder(spark, "merged_bars")
+    merged = merge_feeds({name: feeds[name] for name in trust.split(",")})
+    sinks.replace_sessions(merged.hint("rebalance", F.col("session_date")), out, merged.schema)
+    return sinks.read_table(spark, out, merged.schema)
+
+
 # Activity -----------------------------------------------------------------
 
 
