@@ -5,6 +5,9 @@ query_date) and replaces exactly those (query_date, ticker) partitions of the
 stored bar table.  A replayed batch rewrites the same partitions with the
 same rows, so at-least-once ``foreachBatch`` delivery still stores every bar
 once, and a refetch replaces the earlier fetch's bars instead of adding to them.
+
+Stored bars know the fetch they came from, so a response that arrives after a newer one
+was stored, as when files are read out of order, changes nothing.
 """
 
 from __future__ import annotations
@@ -21,15 +24,19 @@ from barsmith.sources.payloads import exploded_bars, latest_fetches, listed_payl
 
 STORED_BY_REQUEST = T.StructType(
     [f for f in BARS.fields if f.name != "ticker"]
+    + [T.StructField("fetched_at", T.TimestampType()), T.StructField("request_id", T.StringType())]
     + [T.StructField("request_date", T.DateType()), T.StructField("ticker", T.StringType())]
 )
 _PARTITIONS = ["request_date", "ticker"]
+_FETCH = ["ticker", "query_date", "fetched_at", "request_id"]
 
 
-def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Bars of one batch of responses, tagged with their request date."""
+def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC", stored: DataFrame | None = None) -> DataFrame:
+    """Bars of one batch of responses, tagged with their request; none of a request of which ``stored`` has a later fetch."""
     chosen = latest_fetches(loadable(listed_payloads(payloads, symbols)))
-    flat = exploded_bars(chosen, "ticker", "query_date")
+    if stored is not None:
+        chosen = chosen.join(_outdated(chosen, stored), _FETCH, "left_anti")
+    flat = exploded_bars(chosen, *_FETCH)
     return flat.select(
         epoch_ms_to_date(F.col("t"), tz).alias("session_date"),
         epoch_ms_to_hhmm(F.col("t"), tz).alias("time"),
@@ -38,18 +45,35 @@ def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC")
         F.col("l").alias("low"),
         F.col("c").alias("close"),
         F.bround(F.col("v"), 0).cast("long").alias("volume"),
+        "fetched_at",
+        "request_id",
         F.col("query_date").alias("request_date"),
         "ticker",
     )
 
 
+def _outdated(chosen: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fetches older than the one whose bars are stored for their request."""
+    # One row per requested day of a batch: a short list of dates that keeps the scan to their folders.
+    days = [r.query_date for r in chosen.select("query_date").distinct().collect()]
+    last = stored.where(F.col("request_date").isin(days)).groupBy(F.col("request_date").alias("query_date"), "ticker")
+    newest = last.agg(F.max(F.struct("fetched_at", "request_id")).alias("newest"))
+    return chosen.select(*_FETCH).join(newest, ["query_date", "ticker"]).where(F.struct("fetched_at", "request_id") < F.col("newest")).select(*_FETCH)
+
+
 def start_payload_ingest(
     payloads: DataFrame, symbols: DataFrame, location: str, checkpoint: str, tz: str = "UTC"
 ) -> StreamingQuery:
-    """Start the ingest; ``payloads`` is a stream in fetch order, ``symbols`` a static table."""
+    """Start the ingest; ``payloads`` is a stream in any order, ``symbols`` a static table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_sessions(payload_batch_bars(batch, symbols, tz), location, STORED_BY_REQUEST, _PARTITIONS)
+        spark = batch.sparkSession
+        stored = sinks.read_table(spark, location, STORED_BY_REQUEST) if sinks.path_exists(spark, location) else None
+        batch.persist()
+        try:
+            sinks.replace_sessions(payload_batch_bars(batch, symbols, tz, stored), location, STORED_BY_REQUEST, _PARTITIONS)
+        finally:
+            batch.unpersist()
 
     return payloads.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
 

@@ -192,3 +192,27 @@ def test_unusable_refetch_removes_nothing_whatever_the_batches(spark):
     symbols = spark.createDataFrame([("AAA",)], "ticker string")
     assert payload_batch_bars(spark.createDataFrame(rows, PAYLOADS), symbols).count() == 4
     assert payload_batch_bars(spark.createDataFrame(rows[1:], PAYLOADS), symbols).count() == 0
+
+
+def test_an_older_response_that_is_read_late_changes_nothing(spark, workdir):
+    from barsmith.schemas import PAYLOADS
+    from barsmith.streaming.payloads import read_stored_bars, start_payload_ingest
+
+    day = dt.date(2025, 10, 17)
+    bar = lambda minute, close: (1760707800000 + 60_000 * minute, 1.0, 1.0, 1.0, close, 1.0, None, None)
+
+    def fetched(name, ticker, hour, *closes):  # made-up responses
+        at = dt.datetime(2025, 10, 17, hour, tzinfo=dt.timezone.utc)
+        return (name, ticker, day, at, "OK", True, [bar(k, c) for k, c in enumerate(closes)])
+
+    symbols = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    inbox, out = os.path.join(workdir, "inbox"), os.path.join(workdir, "bars")
+    batches = [[fetched("a2", "A", 22, 5.0, 6.0)], [fetched("a1", "A", 21, 1.0, 2.0, 3.0), fetched("b1", "B", 21, 7.0, 8.0)], [fetched("a3", "A", 23, 9.0, 9.5)]]
+    closes = []
+    for rows in batches:
+        spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.mode("append").parquet(inbox)
+        query = start_payload_ingest(spark.readStream.schema(PAYLOADS).parquet(inbox), symbols, out, os.path.join(workdir, "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+        closes.append(sorted(r.close for r in read_stored_bars(spark, out).collect()))
+    assert closes == [[5.0, 6.0], [5.0, 6.0, 7.0, 8.0], [7.0, 8.0, 9.0, 9.5]]
