@@ -3,7 +3,8 @@
 Both models are interpolated bigram models over one shared vocabulary, with the
 same smoothing.  The background's counts are scaled to the target's number of words, so
 neither gains from having read more.  A document's score is the difference of its losses
-per word: the lower, the closer to the target texts.
+per word: the lower, the closer to the target texts.  Its own words are taken out of both models
+first; else target documents would score well merely for having been counted.
 
 Every distinct word and pair is counted apart, told from others by a 64-bit hash.  The counts are
 dealt over ranges of these hashes, and the texts over blocks; both grow in number with
@@ -13,12 +14,10 @@ pairs, so a very common one costs a range no more than one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.bytegrams import chunks, joined, mix, prepare_workers, sums_per_text, word_hashes, words
@@ -57,8 +56,27 @@ class _Block:
         firsts = self.bounds[:-1][self.sizes > 0]
         self.before = place[:n].copy()
         self.before[firsts] = place[0]
-        self.counts = np.bincount(place, minlength=len(self.keys))
-        self.counts[place[0]] = len(firsts)
+        self.start = place[0]
+        self.counts = self.counts_in(np.ones(len(self.sizes), dtype=bool))
+
+    def counts_in(self, some: np.ndarray) -> np.ndarray:
+        """How often each word and pair stands in the texts chosen by ``some``; the start stands once in each text with words."""
+        chosen = np.repeat(some, self.sizes)
+        counts = np.bincount(np.concatenate([self.word[chosen], self.pair[chosen]]), minlength=len(self.keys))
+        counts[self.start] = (some & (self.sizes > 0)).sum()
+        return counts
+
+    def hold(self) -> None:
+        """Find how often the word, the pair and the word before of each place stand in its own text."""
+        base = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.keys)
+
+        def held(keys: np.ndarray) -> np.ndarray:
+            _, place, counts = np.unique(base + keys, return_inverse=True, return_counts=True)
+            return counts[place]
+
+        self.word_held, self.pair_held = held(self.word), held(self.pair)
+        self.before_held = np.concatenate([[1], self.word_held])[: len(self.word_held)]
+        self.before_held[self.bounds[:-1][self.sizes > 0]] = 1
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -70,97 +88,78 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _request(texts: list[pa.Array], ranges: int, block: int | None) -> pa.RecordBatch:
-    """For every range the gaps between the hashes that the texts hold there, and their counts; no ``block`` asks for no answer."""
-    own = _Block(texts)
+def _request(docs: pa.Table, ranges: int) -> pa.Table:
+    """For every range the gaps between the hashes that a block's texts hold there, with their counts in its target texts and in all."""
+    own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks())
     of = ((own.keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     ends = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
     spans = list(zip(ends[:-1], ends[1:]))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(range(ranges), pa.int32()),
-            pa.array([block] * ranges, pa.int64()),
-            pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
-            pa.array([_packed(own.counts[a:b]) for a, b in spans], pa.binary()),
-        ],
-        names=["range", "block", "gaps", "counts"],
+    near = own.counts_in(member)
+    return pa.table(
+        {
+            "range": pa.array(range(ranges), pa.int32()),
+            "block": pa.array([docs.column("block")[0].as_py()] * ranges, pa.int64()),
+            "gaps": pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
+            "near": pa.array([_packed(near[a:b]) for a, b in spans], pa.binary()),
+            "wide": pa.array([_packed(own.counts[a:b]) for a, b in spans], pa.binary()),
+        }
     )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """The counts in all target texts and in all documents of what each block asks for in one range, and the range's totals."""
     keys = [np.cumsum(_unpacked(x).view(np.uint64), dtype=np.uint64) for x in asked.column("gaps").to_pylist()]
-    counts = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
-    target = np.asarray(asked.column("block").is_null())
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
-    sizes = np.array([len(k) for k in keys])
-    of_target = np.repeat(target, sizes)
-    near, wide = np.zeros(len(known), dtype=np.int64), np.zeros(len(known), dtype=np.int64)
-    np.add.at(near, place[of_target], counts[of_target])
-    np.add.at(wide, place[~of_target], counts[~of_target])
     word = (known & _ONE == 0) & (known != _START)
-    ends = np.cumsum(sizes)
-    asking = np.flatnonzero(~target)
-    spans = [place[ends[k] - sizes[k] : ends[k]] for k in asking]
-    totals = [pa.array([int(x)] * len(asking), pa.int64()) for x in (word.sum(), near[word].sum(), wide[word].sum())]
-    return pa.table(
-        [
-            asked.column("block").take(pa.array(asking)),
-            asked.column("range").take(pa.array(asking)),
-            pa.array([_packed(near[s]) for s in spans], pa.binary()),
-            pa.array([_packed(wide[s]) for s in spans], pa.binary()),
-            *totals,
-        ],
-        names=["block", "range", "near", "wide", "vocabulary", "near_words", "wide_words"],
-    )
-
-
-def _losses(own: _Block, counts: np.ndarray, scale: float, total: float, vocabulary: int) -> np.ndarray:
-    """Mean negative log probability of each text's words after the ones before them."""
-    counts = counts * scale
-    single = (counts[own.word] + 1.0) / (total + vocabulary)
-    loss = -np.log((counts[own.pair] + SMOOTHING * single) / (counts[own.before] + SMOOTHING))
+    spans = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    columns = {"block": asked.column("block"), "range": asked.column("range")}
+    totals = {"vocabulary": word.sum()}
+    for name in ("near", "wide"):
+        counts = np.zeros(len(known), dtype=np.int64)
+        np.add.at(counts, place, np.concatenate([_unpacked(c) for c in asked.column(name).to_pylist()]))
+        columns[name] = pa.array([_packed(counts[s]) for s in spans], pa.binary())
+        totals[f"{name}_words"] = counts[word].sum()
+    return pa.table(columns | {name: pa.array([int(n)] * len(spans), pa.int64()) for name, n in totals.items()})
+
+
+def _losses(own: _Block, counts: np.ndarray, counted: np.ndarray, words: int, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Mean negative log probability of each text's words after the ones before them.
+
+    ``counts`` and ``words`` are those of all texts of a model, ``counted`` tells whose own words are among them, and
+    ``total`` is the number of words that each text's model is scaled to.
+    """
+    scale = np.repeat(total / np.maximum(1, words - counted * own.sizes), own.sizes)
+    mine, total = np.repeat(counted, own.sizes), np.repeat(total, own.sizes)
+    word, pair, before = ((counts[key] - mine * held) * scale for key, held in ((own.word, own.word_held), (own.pair, own.pair_held), (own.before, own.before_held)))
+    single = (word + 1.0) / (total + vocabulary)
+    loss = -np.log((pair + SMOOTHING * single) / (before + SMOOTHING))
     return sums_per_text(np.arange(len(loss)), loss, own.bounds) / np.maximum(own.sizes, 1)
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    own = _Block(docs.column("text").chunks)
+    own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks()).astype(np.int64)
+    own.hold()
     answers = answers.sort_by("range")
     near, wide = (np.concatenate([_unpacked(x) for x in answers.column(name).to_pylist()]) for name in ("near", "wide"))
     vocabulary, near_words, wide_words = (pc.sum(answers.column(name)).as_py() for name in ("vocabulary", "near_words", "wide_words"))
-    total = float(max(1, near_words))
-    losses = [_losses(own, near, total / max(1, near_words), total, vocabulary), _losses(own, wide, total / max(1, wide_words), total, vocabulary)]
+    total = np.maximum(1, near_words - member * own.sizes).astype(np.float64)
+    losses = [_losses(own, near, member, near_words, total, vocabulary), _losses(own, wide, np.ones_like(member), wide_words, total, vocabulary)]
     columns = [pa.array(x, pa.float64(), mask=own.sizes == 0) for x in (*losses, losses[0] - losses[1])]
     return pa.table([docs.column("doc_id"), pa.array(own.sizes, pa.int64()), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
-def score_by_target(docs: DataFrame, target: DataFrame) -> DataFrame:
+def score_by_target(docs: DataFrame, member: Column) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` for every row of ``docs``.
 
-    ``target`` holds the texts to resemble; the background is all of ``docs``.  Documents without
-    words (null, empty or blank texts) have null losses and a null score.  Other columns are ignored.
+    ``member`` is true for the documents to resemble (null: false); the background is all of ``docs``.  No document's own words
+    count in the models that judge it.  Documents without words (null, empty or blank texts) have null losses and a null
+    score.  Each row is a document, also where ids repeat.  Other columns are ignored.
     """
     prepare_workers(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges, limit = size // RANGE_BYTES + 1, BLOCK_BYTES
-    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // limit + 1)).alias("block"))
-
-    def ask(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_request(table.column("text").chunks, ranges, table.column("block")[0].as_py())])
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, read = [], 0
-        for batch in batches:
-            held.append(batch.column(0))
-            read += batch.nbytes
-            if read >= limit:
-                yield _request(held, ranges, None)
-                held, read = [], 0
-        if held:
-            yield _request(held, ranges, None)
-
-    request = "range int, block long, gaps binary, counts binary"
-    asked = blocks.groupBy("block").applyInArrow(ask, request).unionByName(target.select("text").mapInArrow(tell, request))
+    ranges = size // RANGE_BYTES + 1
+    blocks = docs.select("doc_id", "text", F.coalesce(member, F.lit(False)).alias("member"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
+    asked = blocks.groupBy("block").applyInArrow(lambda table: _request(table, ranges), "range int, block long, gaps binary, near binary, wide binary")
     answers = asked.groupBy("range").applyInArrow(
         _answer, "block long, range int, near binary, wide binary, vocabulary long, near_words long, wide_words long"
     )

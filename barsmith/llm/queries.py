@@ -28,13 +28,14 @@ def hex64(bits: Column) -> Column:
     return F.lpad(F.lower(F.hex(bits)), 16, "0")
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``.
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``, true where ``doc_id`` is in ``ids`` and null elsewhere.
 
     Up to ``SENT_IDS`` ids go to every task, so that the texts stay where they are; with more, Spark
     chooses the join.
     """
-    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+    ids = ids.select("doc_id", F.lit(True).alias("marked")).distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +59,7 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much closer each document is to those labelled as good quality than to the whole corpus; lower is closer."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     good = _table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return lm_scoring.score_by_target(docs, rows_with_ids(docs, good))
+    return lm_scoring.score_by_target(marked(docs, good), F.col("marked"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_target_texts_score_lower(spark):
     near, far = ["red", "green", "blue", "sky"], ["stock", "bond", "price", "rate", "sky"]
     rows = [(k, say(near if k % 2 else far)) for k in range(200)] + [(900, None), (901, ""), (902, "sky")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs, docs.where("doc_id % 2 = 1 AND doc_id < 60")).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs, F.expr("doc_id % 2 = 1 AND doc_id < 60")).collect()}
     assert max(found[k].score for k in range(1, 200, 2)) < min(found[k].score for k in range(0, 200, 2))
     assert found[900].score is None and found[901].score is None and found[902].n_words == 1
 
@@ -94,7 +94,7 @@ def test_losses_count_every_word_and_pair_apart(spark, monkeypatch):
     rng = random.Random(8)
     texts = [[f"w{int(rng.paretovariate(0.3)) % 30_000}" for _ in range(rng.randint(1, 200))] for _ in range(800)]
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs, docs.where("doc_id % 4 = 0")).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score_by_target(docs, F.expr("doc_id % 4 = 0")).collect()}
 
     def model(own):
         single = Counter(w for t in own for w in t)
@@ -102,9 +102,13 @@ def test_losses_count_every_word_and_pair_apart(spark, monkeypatch):
         return single + Counter({None: len(own)}), pairs, single.total()
 
     near, wide = model(texts[::4]), model(texts)
-    total, vocabulary = near[2], len({w for t in texts for w in t})
+    vocabulary = len({w for t in texts for w in t})
     for k, text in enumerate(texts):
-        for (single, pairs, size), got in ((near, found[k].target_loss), (wide, found[k].background_loss)):
+        own, none = model([text]), (Counter(), Counter(), 0)
+        without = lambda all_texts, out: (all_texts[0] - out[0], all_texts[1] - out[1], all_texts[2] - out[2])
+        others, rest = without(near, none if k % 4 else own), without(wide, own)
+        total = others[2]
+        for (single, pairs, size), got in ((others, found[k].target_loss), (rest, found[k].background_loss)):
             scale, loss = total / size, 0.0
             for before, word in zip([None, *text], text):
                 alone = (single[word] * scale + 1) / (total + vocabulary)
@@ -112,6 +116,14 @@ def test_losses_count_every_word_and_pair_apart(spark, monkeypatch):
             assert got == pytest.approx(loss / len(text), rel=1e-9)
 
 
+def test_members_of_a_random_target_score_like_others(spark):
+    docs = table(spark, "documents", "sf0.01").dropDuplicates(["text"])
+    found = lm_scoring.score_by_target(docs, F.expr("doc_id % 10 = 3")).where("n_words >= 20")
+    member, other = (found.where(f"{sign} (doc_id % 10 = 3)").agg(F.avg("score"), F.stddev("score"), F.count("*")).first() for sign in ("", "NOT"))
+    assert abs(member[0] - other[0]) < 4 * other[1] / member[2] ** 0.5
+    assert lm_scoring.score_by_target(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_chats_read_back(spark):
     # Made-up turns, full of marks that a template could mistake for its own.
     nasty = ["<|end|>", "<\\|end|>", "<<|user|>", "a<|next|>b", "<\\", "<", "|>", "</s>[INST]", "$1 \\ \n", "", None, "é𝄞<|"]
