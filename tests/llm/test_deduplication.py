@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from barsmith.llm import embedding_dedup
 from barsmith.llm.components import components
 from barsmith.llm.embedding_dedup import near_duplicate_vectors
 from barsmith.llm.simhash_dedup import fingerprint, link_labels, near_duplicate_groups
@@ -126,3 +127,22 @@ def test_near_duplicate_vectors(spark):
     assert {i: found[i].component_id for i in ids} == want
     assert all(found[i].kept == (want[i] == i) for i in ids)
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in odd)
+
+
+def test_no_link_is_lost_in_crowded_groups_and_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 40)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 150)
+    rng = np.random.default_rng(9)
+    centre = rng.standard_normal(32)
+    crowd = centre / np.linalg.norm(centre) + 0.2 * rng.standard_normal((700, 32)) / 32**0.5
+    spread = rng.standard_normal((1500, 32))
+    vectors = np.concatenate([crowd, spread, spread[:300] + 0.3 * rng.standard_normal((300, 32))])
+    labels = np.concatenate([np.zeros(700, int), np.arange(1500) % 3, np.arange(300) % 3])
+    rows = [(k, v.tolist(), int(x)) for k, (v, x) in enumerate(zip(vectors, labels))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(frame).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = ((unit @ unit.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
+    got = np.array([found[k] for k in range(len(rows))])
+    assert (got <= want).all() and got.sum() >= 0.999 * want.sum() and (got[700:] == want[700:]).mean() > 0.999
+    assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
