@@ -193,14 +193,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
     spans = covered_spans(docs.where("doc_id IS NOT NULL"), window, sketch_bits)
-    spans = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("row_key").alias("_row")).agg(F.collect_list(F.struct("start", "size")).alias("_spans"))
-    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("doc_id", "text") == F.col("_row"))
-    found = docs.join(spans, same, "left").drop("_doc", "_row")
+    # Longer than any column name of the input, so that none clashes.
+    doc, row, covered = (name.ljust(1 + max(map(len, docs.columns)), "_") for name in ("_doc", "_row", "_spans"))
+    spans = spans.groupBy(F.col("doc_id").alias(doc), F.col("row_key").alias(row)).agg(F.collect_list(F.struct("start", "size")).alias(covered))
+    same = (F.col("doc_id") == F.col(doc)) & (F.xxhash64("doc_id", "text") == F.col(row))
+    found = docs.join(spans, same, "left").drop(doc, row)
     schema = schema_with(docs, "kept_text string, n_words long, n_removed long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = batch.column(batch.schema.get_field_index("text")), batch.column(batch.schema.get_field_index("_spans"))
+            texts, spans = batch.column(batch.schema.get_field_index("text")), batch.column(batch.schema.get_field_index(covered))
             for a, b in chunks(texts, 16 << 20):
                 kept, total, removed = [], [], []
                 for text, own in zip(texts.slice(a, b - a).to_pylist(), spans.slice(a, b - a).to_pylist()):
@@ -217,8 +219,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int
                     removed.append(total[-1] - len(tokens))
                     kept.append(b" ".join(tokens).decode("utf-8"))
                 part = batch.slice(a, b - a)
-                columns = [part.column(i) for i, n in enumerate(part.schema.names) if n != "_spans"]
-                names = [n for n in part.schema.names if n != "_spans"]
+                columns = [part.column(i) for i, n in enumerate(part.schema.names) if n != covered]
+                names = [n for n in part.schema.names if n != covered]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                     names=[*names, "kept_text", "n_words", "n_removed"],

@@ -146,3 +146,11 @@ def test_no_link_is_lost_in_crowded_groups_and_deep_trees(spark, monkeypatch):
     got = np.array([found[k] for k in range(len(rows))])
     assert (got <= want).all() and got.sum() >= 0.999 * want.sum() and (got[700:] == want[700:]).mean() > 0.999
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_passages_are_removed_whatever_other_columns_are_called(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, "a", "b", "c"), (2, text + " end", "d", "e", "f")], "doc_id long, text string, _doc string, _row string, _SPANS string")
+    found = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert (found[1].n_removed, found[2].n_removed, found[2].kept_text) == (0, 60, "end")
+    assert (found[2]._doc, found[2]._row, found[2]._SPANS) == ("d", "e", "f")
