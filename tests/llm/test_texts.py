@@ -166,3 +166,21 @@ def test_mix_meets_targets(spark):
     again = mixing.mix_sources(docs.repartition(7)).toPandas()
     assert dict(zip(found.doc_id, found.taken)) == dict(zip(again.doc_id, again.taken))
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_tilts_solve_the_balance_and_copies_agree_without_ids(spark):
+    rng = random.Random(16)
+    rows = [(None, rng.choice("aaab"), " ".join(["w"] * rng.choice([1, 2, 3, 7, 900]) + [str(k)])) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = lambda found: sorted((r.text, r.copies) for r in found.collect())
+    assert taken(mixing.mix_sources(docs, keep=["text"])) == taken(mixing.mix_sources(docs.repartition(5), keep=["text"]))
+
+    sizes = {"a": {1: 500, 40: 30, 9000: 1}, "b": {5: 10}, None: {3: 7, 4: 1}}
+    counts = spark.createDataFrame([(s, k, n) for s, own in sizes.items() for k, n in own.items()], "source string, size long, n long")
+    words = {s: sum(k * n for k, n in own.items()) for s, own in sizes.items()}
+    share = {"a": 0.07, "b": 2.0, None: 1.9}
+    targets = spark.createDataFrame([(s, w, share[s] * w) for s, w in words.items()], "source string, source_size long, target double")
+    for r in mixing.balanced_tilts(counts, targets, 2).collect():
+        if r.source != "b":
+            got = sum(k * n * 2 / (1 + math.exp(-r.tilt * k / r.mean)) for k, n in sizes[r.source].items())
+            assert got == pytest.approx(r.target, abs=0.01)
