@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE, NEXT, END = "<|", "|>", "<|next|>", "<|end|>"
+STRETCH = 2_000  # code points
+RUN = 200  # turns
 
 
 def escape(text: Column) -> Column:
@@ -40,18 +42,35 @@ def format_chats(turns: DataFrame) -> DataFrame:
     )
     pieces = F.zip_with(before, "turns", lambda b, t: F.struct(b.alias("before"), escape(t["text"]).alias("text"), (t["role"] == "assistant").alias("learn")))
     done = ordered.select("conv_id", pieces.alias("pieces"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
+    return done.select(
+        "conv_id",
+        F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"])), ""), F.lit(END)).alias("formatted"),
+        _loss_spans().alias("loss_spans"),
+    )
+
+
+def _loss_spans() -> Column:
+    """Where the assistant texts among ``pieces`` stand.
+
+    Adding to an array copies it, so spans are gathered in runs of ``RUN`` turns, and the runs then put behind each other.
+    """
+
+    def start(kind: str) -> Column:
+        return F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         at = state["at"] + F.length(piece["before"])
         span = F.struct(at.alias("start"), F.length(piece["text"]).cast("long").alias("length"))
-        return F.struct((at + F.length(piece["text"])).alias("at"), F.when(piece["learn"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct((at + F.length(piece["text"])).alias("at"), F.when(piece["learn"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    return done.select(
-        "conv_id",
-        F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"])), ""), F.lit(END)).alias("formatted"),
-        F.aggregate("pieces", start, step)["spans"].alias("loss_spans"),
-    )
+    def follow(state: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), s["length"].alias("length")))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    spans = "array<struct<start:bigint,length:bigint>>"
+    firsts = F.sequence(F.lit(1), F.size("pieces"), F.lit(RUN))
+    runs = F.transform(firsts, lambda first: F.aggregate(F.slice("pieces", first, F.lit(RUN)), start(spans), step))
+    return F.flatten(F.aggregate(runs, start(f"array<{spans}>"), follow)["found"])
 
 
 def read_chats(formatted: DataFrame) -> DataFrame:
@@ -63,5 +82,23 @@ def read_chats(formatted: DataFrame) -> DataFrame:
         body = F.regexp_replace(message, r"^<\|.*?\|>", "")
         return F.transform(F.split(body, r"<\|next\|>"), lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    learned = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
-    return formatted.select("conv_id", "formatted", F.flatten(F.transform(messages, parts)).alias("turns"), F.array_join(learned, "").alias("learned"))
+    return formatted.select("conv_id", "formatted", F.flatten(F.transform(messages, parts)).alias("turns"), F.array_join(_under_mask(), "").alias("learned"))
+
+
+def _under_mask() -> Column:
+    """The unescaped text of each loss span.
+
+    Spark finds a position in a string by counting from its start, so spans are taken from short stretches of
+    ``formatted``; a conversation of many turns then takes time in proportion to its length.
+    """
+    stretches = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+
+    def cut(of: Column, span: Column) -> Column:
+        first = F.floor(span["start"] / STRETCH)
+        last = F.floor((span["start"] + span["length"]) / STRETCH)
+        near = F.array_join(F.slice(of["stretches"], (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+        return unescape(F.substring(near, (span["start"] % STRETCH + 1).cast("int"), span["length"].cast("int")))
+
+    # As an element of an array the stretches are made once, not once per span.
+    once = F.array(F.struct(stretches.alias("stretches"), F.col("loss_spans").alias("spans")))
+    return F.transform(once, lambda of: F.transform(of["spans"], lambda span: cut(of, span)))[0]

@@ -136,6 +136,16 @@ def test_chats_read_back(spark):
     assert found[2].formatted == "<|assistant|>y<|end|><|user|>x<|next|>x<|end|>" and len(found) == 3
 
 
+def test_long_conversations_read_back(spark):
+    # Made-up turns; some are longer than the stretches that spans are taken from, some end where one ends.
+    rows = [(1, k, "assistant" if k % 3 else "user", "é𝄞<|\n" * (k % 7) + "x" * (chat_format.STRETCH * (k % 50 == 1) + k % 11)) for k in range(1500)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat_format.read_chats(chat_format.format_chats(turns)).first()
+    assert [t.text for t in found.turns] == [r[3] for r in rows]
+    assert found.learned == "".join(r[3] for r in rows if r[2] == "assistant")
+    assert chat_format.read_chats(chat_format.format_chats(turns.limit(0))).count() == 0
+
+
 def test_fingerprints_and_block_tables(spark):
     rng = random.Random(5)
     prints = [rng.getrandbits(64) - (1 << 63) for _ in range(300)]
