@@ -58,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, lim
 def _rate(limit: float) -> Column:
     """Copies per document of a ``size`` under its source's ``tilt``: ``limit`` times a logistic function."""
     if limit <= 1:
-        return F.col("target") / F.col("source_size")
+        return F.try_divide("target", "source_size")
     tilted = F.lit(float(limit)) / (1 + F.exp(F.lit(math.log(limit - 1)) - F.col("tilt") * F.col("size") / F.col("mean")))
     return F.when(F.col("target") >= limit * F.col("source_size"), F.lit(float(limit))).otherwise(tilted)
 
@@ -70,7 +70,7 @@ def balanced_tilts(counts: DataFrame, targets: DataFrame, limit: float) -> DataF
     every source that still misses its target; a step that leaves the known bounds is replaced by halving them.
     Sums are of decimals, so their order doesn't matter and reruns agree.
     """
-    means = counts.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"))
+    means = counts.groupBy("source").agg(F.greatest(F.sum(F.col("size") * F.col("n")) / F.sum("n"), F.lit(1e-9)).alias("mean"))
     free = (F.col("source_size") > 0) & (F.col("target") < limit * F.col("source_size")) & F.lit(limit > 1)
     start = [F.lit(x).alias(name) for name, x in (("tilt", 0.0), ("low", -math.inf), ("high", math.inf))]
     state = _with_source(targets, means).select("*", *start, free.alias("open")).checkpoint()
