@@ -8,22 +8,23 @@ first; else target documents would score well merely for having been counted.
 
 Every distinct word and pair is counted apart, told from others by a 64-bit hash.  The counts are
 dealt over ranges of these hashes, and the texts over blocks; both grow in number with
-the corpus, not in size.  A block asks every range once for the counts of its distinct words and
-pairs, so a very common one costs a range no more than one entry per block.
+the corpus, not in size.  A block asks each range that holds some of its distinct words and pairs once for
+their counts, so it never asks more often than it has words and pairs, however large the corpus, and a
+very common one costs a range no more than one entry per block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.bytegrams import chunks, joined, mix, prepare_workers, sums_per_text, word_hashes, words
+from barsmith.session import run_folder
 
 BLOCK_BYTES = 8 << 20  # text per block
-RANGE_BYTES = 4 << 20  # text per range of hashes
+RANGE_BYTES = 16 << 20  # text per range of hashes
 SMOOTHING = 4.0
 _START = np.uint64(0)  # stands before a text's first word
 _ONE = np.uint64(1)
@@ -89,16 +90,16 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _request(docs: pa.Table, ranges: int) -> pa.Table:
-    """For every range the gaps between the hashes that a block's texts hold there, with their counts in its target texts and in all."""
+    """For every range that holds any of them, the gaps between the hashes that a block's texts hold there, with their counts in its target texts and in all."""
     own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks())
     of = ((own.keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    ends = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
-    spans = list(zip(ends[:-1], ends[1:]))
+    asked, firsts = np.unique(of, return_index=True)
+    spans = list(zip(firsts, [*firsts[1:], len(of)]))
     near = own.counts_in(member)
     return pa.table(
         {
-            "range": pa.array(range(ranges), pa.int32()),
-            "block": pa.array([docs.column("block")[0].as_py()] * ranges, pa.int64()),
+            "range": pa.array(asked, pa.int32()),
+            "block": pa.array([docs.column("block")[0].as_py()] * len(asked), pa.int64()),
             "gaps": pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
             "near": pa.array([_packed(near[a:b]) for a, b in spans], pa.binary()),
             "wide": pa.array([_packed(own.counts[a:b]) for a, b in spans], pa.binary()),
@@ -107,7 +108,7 @@ def _request(docs: pa.Table, ranges: int) -> pa.Table:
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """The counts in all target texts and in all documents of what each block asks for in one range, and the range's totals."""
+    """The counts in all target texts and in all documents of what each block asks for in one range; the first row has the range's totals."""
     keys = [np.cumsum(_unpacked(x).view(np.uint64), dtype=np.uint64) for x in asked.column("gaps").to_pylist()]
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
     word = (known & _ONE == 0) & (known != _START)
@@ -119,7 +120,7 @@ def _answer(asked: pa.Table) -> pa.Table:
         np.add.at(counts, place, np.concatenate([_unpacked(c) for c in asked.column(name).to_pylist()]))
         columns[name] = pa.array([_packed(counts[s]) for s in spans], pa.binary())
         totals[f"{name}_words"] = counts[word].sum()
-    return pa.table(columns | {name: pa.array([int(n)] * len(spans), pa.int64()) for name, n in totals.items()})
+    return pa.table(columns | {name: pa.array([int(n)] + [0] * (len(spans) - 1), pa.int64()) for name, n in totals.items()})
 
 
 def _losses(own: _Block, counts: np.ndarray, counted: np.ndarray, words: int, total: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -136,12 +137,11 @@ def _losses(own: _Block, counts: np.ndarray, counted: np.ndarray, words: int, to
     return sums_per_text(np.arange(len(loss)), loss, own.bounds) / np.maximum(own.sizes, 1)
 
 
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, vocabulary: int, near_words: int, wide_words: int) -> pa.Table:
     own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks()).astype(np.int64)
     own.hold()
     answers = answers.sort_by("range")
     near, wide = (np.concatenate([_unpacked(x) for x in answers.column(name).to_pylist()]) for name in ("near", "wide"))
-    vocabulary, near_words, wide_words = (pc.sum(answers.column(name)).as_py() for name in ("vocabulary", "near_words", "wide_words"))
     total = np.maximum(1, near_words - member * own.sizes).astype(np.float64)
     losses = [_losses(own, near, member, near_words, total, vocabulary), _losses(own, wide, np.ones_like(member), wide_words, total, vocabulary)]
     columns = [pa.array(x, pa.float64(), mask=own.sizes == 0) for x in (*losses, losses[0] - losses[1])]
@@ -160,9 +160,12 @@ def score_by_target(docs: DataFrame, member: Column) -> DataFrame:
     ranges = size // RANGE_BYTES + 1
     blocks = docs.select("doc_id", "text", F.coalesce(member, F.lit(False)).alias("member"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
     asked = blocks.groupBy("block").applyInArrow(lambda table: _request(table, ranges), "range int, block long, gaps binary, near binary, wide binary")
-    answers = asked.groupBy("range").applyInArrow(
-        _answer, "block long, range int, near binary, wide binary, vocabulary long, near_words long, wide_words long"
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    totals = ("vocabulary", "near_words", "wide_words")
+    answers = asked.groupBy("range").applyInArrow(_answer, "block long, range int, near binary, wide binary, " + ", ".join(f"{name} long" for name in totals))
+    folder = run_folder(docs.sparkSession, "word_counts")
+    answers.write.parquet(folder)
+    answers = docs.sparkSession.read.parquet(folder)
+    sums = [n or 0 for n in answers.agg(*map(F.sum, totals)).first()]
+    return blocks.groupBy("block").cogroup(answers.drop(*totals).groupBy("block")).applyInArrow(
+        lambda texts, told: _score(texts, told, *sums), "doc_id long, n_words long, target_loss double, background_loss double, score double"
     )

@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -72,8 +73,6 @@ def test_language_on_held_out_texts(spark):
 def test_many_languages_share_one_filter():
     texts = {f"l{k:02}": [" ".join(f"{chr(0x4E00 + 50 * k + (i * j) % 40)}{chr(0x4E00 + 50 * k + i)}" for i in range(20)) for j in (1, 2)] for k in range(70)}
     filters = language_id.build(texts)
-    import pyarrow as pa
-
     assert filters.predict(pa.array([own[0] for own in texts.values()]))[0] == list(texts)
 
 
@@ -116,6 +115,14 @@ def test_losses_count_every_word_and_pair_apart(spark, monkeypatch):
             assert got == pytest.approx(loss / len(text), rel=1e-9)
 
 
+def test_blocks_ask_only_ranges_that_hold_their_words():
+    texts = ["a b c a b", "c d", None, ""]
+    docs = pa.table({"text": texts, "member": [True, False, False, True], "block": [7] * 4})
+    distinct = 1 + 4 + 6  # the start, the words, and the pairs (start, a), (a, b), (b, c), (c, a), (start, c), (c, d)
+    for ranges in (1, 10, 1_000_000_000):
+        assert lm_scoring._request(docs, ranges).num_rows <= min(ranges, distinct)
+
+
 def test_members_of_a_random_target_score_like_others(spark):
     docs = table(spark, "documents", "sf0.01").dropDuplicates(["text"])
     found = lm_scoring.score_by_target(docs, F.expr("doc_id % 10 = 3")).where("n_words >= 20")
