@@ -216,3 +216,36 @@ def test_an_older_response_that_is_read_late_changes_nothing(spark, workdir):
         query.stop()
         closes.append(sorted(r.close for r in read_stored_bars(spark, out).collect()))
     assert closes == [[5.0, 6.0], [5.0, 6.0, 7.0, 8.0], [7.0, 8.0, 9.0, 9.5]]
+
+
+def many_series(spark):
+    """Made-up bars of 300 tickers in one session: an early bar off the grid, gaps, a repeated bar and missing prices."""
+    rows = []
+    for i in range(300):
+        for k, tm in enumerate([359, 400, 401, 401, 430, 959, 1000][i % 4:]):
+            start = dt.datetime(2024, 11, 15, tm // 100, tm % 100, tzinfo=UTC) + dt.timedelta(hours=5)
+            close = None if (i + k) % 7 == 0 else 10.0 + i + k / 8
+            rows.append((f"T{i}", SESSION, tm, 10.0 + i, 12.0 + i + k, None if k == 5 else 9.0 + i, close, k, start + dt.timedelta(seconds=70)))
+    return spark.createDataFrame(rows, STORED_BARS)
+
+
+def state_rows(spark, build, start, folder):
+    """Stream ``many_series`` and return the largest number of states that were held at once."""
+    most = []
+
+    def watched(stream, checkpoint):
+        query = start(stream, checkpoint)
+        stop = query.stop
+        query.stop = lambda: (most.extend(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]), stop())
+        return query
+
+    feed(spark, many_series(spark), build, watched, folder, closing=closing_bar(spark))
+    return max(most)
+
+
+def test_enrichment_handles_the_series_of_a_session_in_few_groups(spark, workdir):
+    out = os.path.join(workdir, "out")
+    held = state_rows(spark, enrich_stream, lambda s, c: start_parquet_sink(s, out, c, ["session_date"]), workdir)
+    got = Counter(map(tuple, spark.read.schema(ENRICHED).parquet(out).select(*ENRICHED.fieldNames()).collect()))
+    assert got == Counter(map(tuple, enrich_series(many_series(spark).drop("received_at")).collect()))
+    assert held <= 65  # the closing bar has a session of its own
