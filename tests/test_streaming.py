@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import enrich_series
-from barsmith.operators.reports import sma_report
+from barsmith.operators.reports import range_ratio_report, sma_report
+from barsmith.plans import session_tables
 from barsmith.schemas import ENRICHED, STORED_BARS
-from barsmith.streaming.enrich import enrich_stream, kept_bars, sma_report_stream
-from barsmith.streaming.sinks import read_report_lines, start_parquet_sink, start_report_sink
+from barsmith.streaming.enrich import enrich_stream, kept_bars, range_ratio_report_stream, sma_report_stream
+from barsmith.streaming.sinks import read_report_lines, start_parquet_sink, start_report_sink, start_session_sink
 from tests.bars_fixture import GOLDEN_ROWS, SESSION
 
 UTC = dt.timezone.utc
@@ -249,3 +250,11 @@ def test_enrichment_handles_the_series_of_a_session_in_few_groups(spark, workdir
     got = Counter(map(tuple, spark.read.schema(ENRICHED).parquet(out).select(*ENRICHED.fieldNames()).collect()))
     assert got == Counter(map(tuple, enrich_series(many_series(spark).drop("received_at")).collect()))
     assert held <= 65  # the closing bar has a session of its own
+
+
+def test_dense_averages_handle_the_series_of_a_session_in_few_groups(spark, workdir):
+    out = os.path.join(workdir, "sma")
+    held = state_rows(spark, sma_report_stream, lambda s, c: start_report_sink(s, out, c), workdir)
+    got = Counter(map(tuple, read_report_lines(spark, out).collect()))
+    assert got == Counter(map(tuple, sma_report(many_series(spark).drop("received_at")).collect()))
+    assert held <= 65  # the closing bar has a session of its own
