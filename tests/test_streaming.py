@@ -258,3 +258,11 @@ def test_dense_averages_handle_the_series_of_a_session_in_few_groups(spark, work
     got = Counter(map(tuple, read_report_lines(spark, out).collect()))
     assert got == Counter(map(tuple, sma_report(many_series(spark).drop("received_at")).collect()))
     assert held <= 65  # the closing bar has a session of its own
+
+
+def test_ratio_lines_handle_the_series_of_a_session_in_few_groups(spark, workdir):
+    out = os.path.join(workdir, "rr")
+    held = state_rows(spark, range_ratio_report_stream, lambda s, c: start_report_sink(s, out, c), workdir)
+    got = Counter(map(tuple, read_report_lines(spark, out).collect()))
+    assert got == Counter(map(tuple, range_ratio_report(many_series(spark).drop("received_at")).collect()))
+    assert held <= 65  # the closing bar has a session of its own
