@@ -266,3 +266,11 @@ def test_ratio_lines_handle_the_series_of_a_session_in_few_groups(spark, workdir
     got = Counter(map(tuple, read_report_lines(spark, out).collect()))
     assert got == Counter(map(tuple, range_ratio_report(many_series(spark).drop("received_at")).collect()))
     assert held <= 65  # the closing bar has a session of its own
+
+
+def test_session_table_gets_the_series_of_a_session_in_few_groups(spark, workdir):
+    table = os.path.join(workdir, "table")
+    held = state_rows(spark, enrich_stream, lambda s, c: start_session_sink(s, table, c, ENRICHED), workdir)
+    got = Counter(map(tuple, session_tables.read(spark, table, ENRICHED).collect()))
+    assert got == Counter(map(tuple, enrich_series(many_series(spark).drop("received_at")).collect()))
+    assert held <= 65  # the closing bar has a session of its own
