@@ -15,6 +15,8 @@ very common one costs a range no more than one entry per block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,11 +35,12 @@ _ONE = np.uint64(1)
 class _Block:
     """The distinct words and pairs of some texts, and where each word of the texts finds them.
 
-    Hashes of words are even, those of pairs odd.
+    Hashes of words are even, those of pairs odd.  Whatever is kept for every word of the texts is
+    small; the rest is worked out for one run of texts at a time, so that a block takes little memory.
     """
 
     def __init__(self, texts: list[pa.Array]):
-        own, pairs, sizes = [np.array([_START])], [], []
+        runs, distinct = [], [np.array([_START])]
         for part in texts:
             for a, b in chunks(part):
                 data, offsets = joined(part.slice(a, b - a), lower=True)
@@ -46,38 +49,47 @@ class _Block:
                 bounds = np.searchsorted(starts, offsets)
                 before = np.concatenate([[_START], ids])[:-1]
                 before[bounds[:-1][np.diff(bounds) > 0]] = _START
-                own.append(ids)
-                pairs.append(mix(mix(before) + ids) | _ONE)
-                sizes.append(np.diff(bounds))
-        self.sizes = np.concatenate(sizes) if sizes else np.zeros(0, dtype=np.int64)
+                found, place = np.unique(np.concatenate([ids, mix(mix(before) + ids) | _ONE]), return_inverse=True)
+                distinct.append(found)
+                runs.append((np.diff(bounds), place.astype(np.int32)))
+        keys = np.concatenate(distinct)
+        keys.sort()
+        self.keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        self.start = int(np.searchsorted(self.keys, _START))
+        self.runs = [(sizes, np.searchsorted(self.keys, found).astype(np.int32)[place]) for (sizes, place), found in zip(runs, distinct[1:])]
+        self.sizes = np.concatenate([sizes for sizes, _ in runs]) if runs else np.zeros(0, dtype=np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.keys, place = np.unique(np.concatenate([*own, *pairs]), return_inverse=True)
-        n = int(self.bounds[-1])
-        self.word, self.pair = place[1 : n + 1], place[n + 1 :]
-        firsts = self.bounds[:-1][self.sizes > 0]
-        self.before = place[:n].copy()
-        self.before[firsts] = place[0]
-        self.start = place[0]
-        self.counts = self.counts_in(np.ones(len(self.sizes), dtype=bool))
 
     def counts_in(self, some: np.ndarray) -> np.ndarray:
         """How often each word and pair stands in the texts chosen by ``some``; the start stands once in each text with words."""
-        chosen = np.repeat(some, self.sizes)
-        counts = np.bincount(np.concatenate([self.word[chosen], self.pair[chosen]]), minlength=len(self.keys))
+        counts, at = np.zeros(len(self.keys), dtype=np.int64), 0
+        for sizes, place in self.runs:
+            chosen = np.repeat(some[at : at + len(sizes)], sizes)
+            counts += np.bincount(place[np.concatenate([chosen, chosen])], minlength=len(counts))
+            at += len(sizes)
         counts[self.start] = (some & (self.sizes > 0)).sum()
         return counts
 
-    def hold(self) -> None:
-        """Find how often the word, the pair and the word before of each place stand in its own text."""
-        base = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.keys)
+    def places(self) -> Iterator[tuple[slice, list[tuple[np.ndarray, np.ndarray]]]]:
+        """For each run of texts, which ones they are, and for each of their words the places in ``keys`` of the word, the pair and the word before.
+
+        With each place comes how often its key stands in the same text.
+        """
+        at = 0
+        for sizes, place in self.runs:
+            n = len(place) // 2
+            base = np.repeat(np.arange(len(sizes)), sizes) * len(self.keys)
+            firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
 
-        def held(keys: np.ndarray) -> np.ndarray:
-            _, place, counts = np.unique(base + keys, return_inverse=True, return_counts=True)
-            return counts[place]
+            def held(keys: np.ndarray) -> np.ndarray:
+                _, own, counts = np.unique(base + keys, return_inverse=True, return_counts=True)
+                return counts[own]
 
-        self.word_held, self.pair_held = held(self.word), held(self.pair)
-        self.before_held = np.concatenate([[1], self.word_held])[: len(self.word_held)]
-        self.before_held[self.bounds[:-1][self.sizes > 0]] = 1
+            word, pair = (place[:n], held(place[:n])), (place[n:], held(place[n:]))
+            before = tuple(np.concatenate([x[:1], x])[:n] for x in word)
+            before[0][firsts], before[1][firsts] = self.start, 1
+            yield slice(at, at + len(sizes)), [word, pair, before]
+            at += len(sizes)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -95,14 +107,14 @@ def _request(docs: pa.Table, ranges: int) -> pa.Table:
     of = ((own.keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     asked, firsts = np.unique(of, return_index=True)
     spans = list(zip(firsts, [*firsts[1:], len(of)]))
-    near = own.counts_in(member)
+    near, wide = own.counts_in(member), own.counts_in(np.ones_like(member))
     return pa.table(
         {
             "range": pa.array(asked, pa.int32()),
             "block": pa.array([docs.column("block")[0].as_py()] * len(asked), pa.int64()),
             "gaps": pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
             "near": pa.array([_packed(near[a:b]) for a, b in spans], pa.binary()),
-            "wide": pa.array([_packed(own.counts[a:b]) for a, b in spans], pa.binary()),
+            "wide": pa.array([_packed(wide[a:b]) for a, b in spans], pa.binary()),
         }
     )
 
@@ -123,27 +135,31 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table(columns | {name: pa.array([int(n)] + [0] * (len(spans) - 1), pa.int64()) for name, n in totals.items()})
 
 
-def _losses(own: _Block, counts: np.ndarray, counted: np.ndarray, words: int, total: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Mean negative log probability of each text's words after the ones before them.
+def _losses(sizes: np.ndarray, places: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, counted: np.ndarray, words: int, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Negative log probability of each word of some texts after the one before it.
 
-    ``counts`` and ``words`` are those of all texts of a model, ``counted`` tells whose own words are among them, and
-    ``total`` is the number of words that each text's model is scaled to.
+    ``sizes`` and ``places`` are those of the texts.  ``counts`` and ``words`` are those of all texts of a model, ``counted`` tells
+    whose own words are among them, and ``total`` is the number of words that each text's model is scaled to.
     """
-    scale = np.repeat(total / np.maximum(1, words - counted * own.sizes), own.sizes)
-    mine, total = np.repeat(counted, own.sizes), np.repeat(total, own.sizes)
-    word, pair, before = ((counts[key] - mine * held) * scale for key, held in ((own.word, own.word_held), (own.pair, own.pair_held), (own.before, own.before_held)))
+    scale = np.repeat(total / np.maximum(1, words - counted * sizes), sizes)
+    mine, total = np.repeat(counted, sizes), np.repeat(total, sizes)
+    word, pair, before = ((counts[key] - mine * held) * scale for key, held in places)
     single = (word + 1.0) / (total + vocabulary)
-    loss = -np.log((pair + SMOOTHING * single) / (before + SMOOTHING))
-    return sums_per_text(np.arange(len(loss)), loss, own.bounds) / np.maximum(own.sizes, 1)
+    return -np.log((pair + SMOOTHING * single) / (before + SMOOTHING))
 
 
 def _score(docs: pa.Table, answers: pa.Table, vocabulary: int, near_words: int, wide_words: int) -> pa.Table:
     own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks()).astype(np.int64)
-    own.hold()
     answers = answers.sort_by("range")
-    near, wide = (np.concatenate([_unpacked(x) for x in answers.column(name).to_pylist()]) for name in ("near", "wide"))
+    near, wide = (np.concatenate([_unpacked(x.as_py()) for x in answers.column(name)]) for name in ("near", "wide"))
     total = np.maximum(1, near_words - member * own.sizes).astype(np.float64)
-    losses = [_losses(own, near, member, near_words, total, vocabulary), _losses(own, wide, np.ones_like(member), wide_words, total, vocabulary)]
+    models = [(near, member, near_words), (wide, np.ones_like(member), wide_words)]
+    per_word = [np.zeros(own.bounds[-1]) for _ in models]
+    for texts, places in own.places():
+        words_of = slice(own.bounds[texts.start], own.bounds[texts.stop])
+        for losses, (counts, counted, words) in zip(per_word, models):
+            losses[words_of] = _losses(own.sizes[texts], places, counts, counted[texts], words, total[texts], vocabulary)
+    losses = [sums_per_text(np.arange(len(x)), x, own.bounds) / np.maximum(own.sizes, 1) for x in per_word]
     columns = [pa.array(x, pa.float64(), mask=own.sizes == 0) for x in (*losses, losses[0] - losses[1])]
     return pa.table([docs.column("doc_id"), pa.array(own.sizes, pa.int64()), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 

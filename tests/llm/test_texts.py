@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -123,6 +124,21 @@ def test_blocks_ask_only_ranges_that_hold_their_words():
         assert lm_scoring._request(docs, ranges).num_rows <= min(ranges, distinct)
 
 
+def test_scoring_a_block_takes_little_memory_besides_its_text():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(1_500)) for _ in range(600)]
+    docs = pa.table({"doc_id": range(600), "text": texts, "member": [k % 3 == 0 for k in range(600)], "block": [0] * 600})
+    answers = lm_scoring._answer(lm_scoring._request(docs, 1))
+    told = [answers.column(name)[0].as_py() for name in ("vocabulary", "near_words", "wide_words")]
+    tracemalloc.start()
+    try:
+        assert lm_scoring._score(docs, answers, *told).num_rows == 600
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * sum(map(len, texts))
+
+
 def test_members_of_a_random_target_score_like_others(spark):
     docs = table(spark, "documents", "sf0.01").dropDuplicates(["text"])
     found = lm_scoring.score_by_target(docs, F.expr("doc_id % 10 = 3")).where("n_words >= 20")
