@@ -1,7 +1,16 @@
 """Plan shape of the flagship enrichment: no Python, bounded exchanges, pushed filters."""
 
+import datetime as dt
+import glob
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from barsmith.operators import reports
 from barsmith.operators.asof import sma_as_of
 from barsmith.operators.indicators import enrich_series
+from barsmith.plans import publish
+from barsmith.schemas import BARS
 from barsmith.sources import tables
 from tests.conftest import sf_dir
 
@@ -59,3 +68,18 @@ def test_batch_jobs_plan_no_python_no_pairwise_joins(spark):
         plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
         for bad in ("Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_report_lines_dealt_by_time_are_the_same_and_written_in_order(spark, workdir):
+    rows = [(f"T{k}", dt.date(2025, 10, 16 + k % 2), 400 + 100 * h + m, *[10.0 + k + m] * 4, 1) for k in range(6) for h in range(0, 15, 1 + k) for m in (0, 14, 15, 59)]
+    bars = spark.createDataFrame(rows, BARS)
+    dealt = reports.sma_report(bars, by_time=True)
+    assert Counter(dealt.collect()) == Counter(reports.sma_report(bars).collect())
+    parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min(F.struct("session_date", "time")).alias("first"), F.max(F.struct("session_date", "time")).alias("last")).orderBy("part").collect()
+    assert all(a.last < b.first for a, b in zip(parts, parts[1:]))
+
+    publish.write_reports(dealt, reports.range_ratio_report(bars, by_time=True), workdir, by_time=True)
+    for report in publish.REPORTS:
+        for folder in glob.glob(f"{workdir}/{report}/report_file=*"):
+            minutes = [int(line.split()[0]) for path in sorted(glob.glob(f"{folder}/part-*")) for line in open(path)]
+            assert minutes and minutes == sorted(minutes)
