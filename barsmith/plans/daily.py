@@ -110,7 +110,7 @@ def daily_session_run(
         session_tables.replace(enriched_rows(rolled), layout.enriched, ENRICHED, one_session(spark, session_date))
         published = session_tables.read(spark, layout.enriched, ENRICHED).where(day).select(*ENRICHED_COLUMNS)
         write_per_ticker(published, symbols, layout.per_ticker, session_date)
-        write_reports(sma_report_from_rolled(rolled), range_ratio_report_from_enriched(published), layout.reports, session_date)
+        write_reports(sma_report_from_rolled(rolled, by_time=True), range_ratio_report_from_enriched(published, by_time=True), layout.reports, session_date, by_time=True)
     return published
 
 
