@@ -27,6 +27,7 @@ from barsmith.session import run_folder
 
 BLOCK_BYTES = 8 << 20  # text per block
 RANGE_BYTES = 16 << 20  # text per range of hashes
+RUN_BYTES = 1 << 18  # text of a block that is worked on at a time
 SMOOTHING = 4.0
 _START = np.uint64(0)  # stands before a text's first word
 _ONE = np.uint64(1)
@@ -42,7 +43,7 @@ class _Block:
     def __init__(self, texts: list[pa.Array]):
         runs, distinct = [], [np.array([_START])]
         for part in texts:
-            for a, b in chunks(part):
+            for a, b in chunks(part, RUN_BYTES):
                 data, offsets = joined(part.slice(a, b - a), lower=True)
                 starts, ends = words(data)
                 ids = word_hashes(data, starts, ends) & ~_ONE
@@ -56,16 +57,15 @@ class _Block:
         keys.sort()
         self.keys = keys[np.append(True, keys[1:] != keys[:-1])]
         self.start = int(np.searchsorted(self.keys, _START))
-        self.runs = [(sizes, np.searchsorted(self.keys, found).astype(np.int32)[place]) for (sizes, place), found in zip(runs, distinct[1:])]
+        self.runs = [(sizes, place, np.searchsorted(self.keys, found).astype(np.int32)) for (sizes, place), found in zip(runs, distinct[1:])]
         self.sizes = np.concatenate([sizes for sizes, _ in runs]) if runs else np.zeros(0, dtype=np.int64)
-        self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
 
     def counts_in(self, some: np.ndarray) -> np.ndarray:
         """How often each word and pair stands in the texts chosen by ``some``; the start stands once in each text with words."""
         counts, at = np.zeros(len(self.keys), dtype=np.int64), 0
-        for sizes, place in self.runs:
+        for sizes, place, keys in self.runs:
             chosen = np.repeat(some[at : at + len(sizes)], sizes)
-            counts += np.bincount(place[np.concatenate([chosen, chosen])], minlength=len(counts))
+            counts[keys] += np.bincount(place[np.concatenate([chosen, chosen])], minlength=len(keys))
             at += len(sizes)
         counts[self.start] = (some & (self.sizes > 0)).sum()
         return counts
@@ -76,13 +76,13 @@ class _Block:
         With each place comes how often its key stands in the same text.
         """
         at = 0
-        for sizes, place in self.runs:
-            n = len(place) // 2
+        for sizes, place, keys in self.runs:
+            place, n = keys[place], len(place) // 2
             base = np.repeat(np.arange(len(sizes)), sizes) * len(self.keys)
             firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
 
-            def held(keys: np.ndarray) -> np.ndarray:
-                _, own, counts = np.unique(base + keys, return_inverse=True, return_counts=True)
+            def held(found: np.ndarray) -> np.ndarray:
+                _, own, counts = np.unique(base + found, return_inverse=True, return_counts=True)
                 return counts[own]
 
             word, pair = (place[:n], held(place[:n])), (place[n:], held(place[n:]))
@@ -93,12 +93,17 @@ class _Block:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values as bytes, all lowest bytes first, so that small ones compress well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values as bytes, all lowest bytes first, without the highest ones that no value needs; the first byte tells how many are left."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    packed = np.frombuffer(data.as_buffer(), np.uint8)
+    planes = packed[1:].reshape(int(packed[0]), -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<u8").ravel()
 
 
 def _request(docs: pa.Table, ranges: int) -> pa.Table:
@@ -112,7 +117,7 @@ def _request(docs: pa.Table, ranges: int) -> pa.Table:
         {
             "range": pa.array(asked, pa.int32()),
             "block": pa.array([docs.column("block")[0].as_py()] * len(asked), pa.int64()),
-            "gaps": pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
+            "gaps": pa.array([_packed(np.diff(own.keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
             "near": pa.array([_packed(near[a:b]) for a, b in spans], pa.binary()),
             "wide": pa.array([_packed(wide[a:b]) for a, b in spans], pa.binary()),
         }
@@ -121,18 +126,22 @@ def _request(docs: pa.Table, ranges: int) -> pa.Table:
 
 def _answer(asked: pa.Table) -> pa.Table:
     """The counts in all target texts and in all documents of what each block asks for in one range; the first row has the range's totals."""
-    keys = [np.cumsum(_unpacked(x).view(np.uint64), dtype=np.uint64) for x in asked.column("gaps").to_pylist()]
-    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    held = lambda: (np.cumsum(_unpacked(gaps), dtype=np.uint64) for gaps in asked.column("gaps"))
+    known = np.concatenate(list(held()))
+    known.sort()
+    known = known[np.append(True, known[1:] != known[:-1])]
+    places = [np.searchsorted(known, keys).astype(np.int32) for keys in held()]
     word = (known & _ONE == 0) & (known != _START)
-    spans = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    del known
     columns = {"block": asked.column("block"), "range": asked.column("range")}
     totals = {"vocabulary": word.sum()}
     for name in ("near", "wide"):
-        counts = np.zeros(len(known), dtype=np.int64)
-        np.add.at(counts, place, np.concatenate([_unpacked(c) for c in asked.column(name).to_pylist()]))
-        columns[name] = pa.array([_packed(counts[s]) for s in spans], pa.binary())
+        counts = np.zeros(len(word), dtype=np.uint64)
+        for place, own in zip(places, asked.column(name)):
+            counts[place] += _unpacked(own)
+        columns[name] = pa.array([_packed(counts[place]) for place in places], pa.binary())
         totals[f"{name}_words"] = counts[word].sum()
-    return pa.table(columns | {name: pa.array([int(n)] + [0] * (len(spans) - 1), pa.int64()) for name, n in totals.items()})
+    return pa.table(columns | {name: pa.array([int(n)] + [0] * (len(places) - 1), pa.int64()) for name, n in totals.items()})
 
 
 def _losses(sizes: np.ndarray, places: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, counted: np.ndarray, words: int, total: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -150,16 +159,17 @@ def _losses(sizes: np.ndarray, places: list[tuple[np.ndarray, np.ndarray]], coun
 
 def _score(docs: pa.Table, answers: pa.Table, vocabulary: int, near_words: int, wide_words: int) -> pa.Table:
     own, member = _Block(docs.column("text").chunks), np.asarray(docs.column("member").combine_chunks()).astype(np.int64)
-    answers = answers.sort_by("range")
-    near, wide = (np.concatenate([_unpacked(x.as_py()) for x in answers.column(name)]) for name in ("near", "wide"))
+    order = np.argsort(answers.column("range"))
+    near, wide = (np.concatenate([_unpacked(answers.column(name)[int(i)]) for i in order]).astype(np.int64) for name in ("near", "wide"))
     total = np.maximum(1, near_words - member * own.sizes).astype(np.float64)
     models = [(near, member, near_words), (wide, np.ones_like(member), wide_words)]
-    per_word = [np.zeros(own.bounds[-1]) for _ in models]
+    losses = [np.zeros(len(own.sizes)) for _ in models]
     for texts, places in own.places():
-        words_of = slice(own.bounds[texts.start], own.bounds[texts.stop])
-        for losses, (counts, counted, words) in zip(per_word, models):
-            losses[words_of] = _losses(own.sizes[texts], places, counts, counted[texts], words, total[texts], vocabulary)
-    losses = [sums_per_text(np.arange(len(x)), x, own.bounds) / np.maximum(own.sizes, 1) for x in per_word]
+        sizes = own.sizes[texts]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        for of, (counts, counted, words) in zip(losses, models):
+            per_word = _losses(sizes, places, counts, counted[texts], words, total[texts], vocabulary)
+            of[texts] = sums_per_text(np.arange(len(per_word)), per_word, bounds) / np.maximum(sizes, 1)
     columns = [pa.array(x, pa.float64(), mask=own.sizes == 0) for x in (*losses, losses[0] - losses[1])]
     return pa.table([docs.column("doc_id"), pa.array(own.sizes, pa.int64()), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 

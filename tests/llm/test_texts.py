@@ -139,6 +139,21 @@ def test_scoring_a_block_takes_little_memory_besides_its_text():
     assert peak < 16 * sum(map(len, texts))
 
 
+def test_word_counts_of_many_blocks_take_little_memory():
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(1_500)) for _ in range(900)]
+    blocks = [pa.table({"text": texts[b::3], "member": [k % 3 == 0 for k in range(300)], "block": [b] * 300}) for b in range(3)]
+    asked = pa.concat_tables([lm_scoring._request(docs, 1) for docs in blocks])
+    tracemalloc.start()
+    try:
+        answers = lm_scoring._answer(asked)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    size = sum(map(len, texts))
+    assert peak < 5 * size and asked.nbytes < 2 * size and answers.nbytes < size
+
+
 def test_members_of_a_random_target_score_like_others(spark):
     docs = table(spark, "documents", "sf0.01").dropDuplicates(["text"])
     found = lm_scoring.score_by_target(docs, F.expr("doc_id % 10 = 3")).where("n_words >= 20")
