@@ -1,18 +1,17 @@
 """Continuous ingest of vendor payloads as they are fetched.
 
-Each micro-batch keeps the latest loadable fetch per listed (ticker,
-query_date) and replaces exactly those (query_date, ticker) partitions of the
-stored bar table.  A replayed batch rewrites the same partitions with the
-same rows, so at-least-once ``foreachBatch`` delivery still stores every bar
-once, and a refetch replaces the earlier fetch's bars instead of adding to them.
+Each micro-batch adds the bars of the latest loadable fetch per listed (ticker,
+query_date) to the stored table, in a partition of its own.  A batch that is delivered
+again rewrites its partition with the same rows, so every bar is still stored once.
 
-Stored bars know the fetch they came from, so a response that arrives after a newer one
-was stored, as when files are read out of order, changes nothing.
+Stored bars know the fetch they came from, and readers take those of the latest one for each
+request.  So a refetch replaces the earlier fetch's bars, in whatever order the two were read, and a
+batch costs what its own responses cost, however many tickers are stored.  Replaced bars stay on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,22 +20,25 @@ from barsmith.functions.times import epoch_ms_to_date, epoch_ms_to_hhmm
 from barsmith.plans import sinks
 from barsmith.schemas import BAR_COLUMNS, BARS
 from barsmith.sources.payloads import exploded_bars, latest_fetches, listed_payloads, loadable
+from barsmith.streaming.sinks import batch_name
 
 STORED_BY_REQUEST = T.StructType(
-    [f for f in BARS.fields if f.name != "ticker"]
-    + [T.StructField("fetched_at", T.TimestampType()), T.StructField("request_id", T.StringType())]
-    + [T.StructField("request_date", T.DateType()), T.StructField("ticker", T.StringType())]
+    [
+        *BARS.fields,
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("request_date", T.DateType()),
+        T.StructField("batch", T.StringType()),
+    ]
 )
-_PARTITIONS = ["request_date", "ticker"]
-_FETCH = ["ticker", "query_date", "fetched_at", "request_id"]
+_REQUEST = ["ticker", "request_date"]
+_FETCH = ["fetched_at", "request_id", "batch"]
 
 
-def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC", stored: DataFrame | None = None) -> DataFrame:
-    """Bars of one batch of responses, tagged with their request; none of a request of which ``stored`` has a later fetch."""
+def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Bars of one batch of responses, tagged with their request."""
     chosen = latest_fetches(loadable(listed_payloads(payloads, symbols)))
-    if stored is not None:
-        chosen = chosen.join(_outdated(chosen, stored), _FETCH, "left_anti")
-    flat = exploded_bars(chosen, *_FETCH)
+    flat = exploded_bars(chosen, "ticker", "query_date", "fetched_at", "request_id")
     return flat.select(
         epoch_ms_to_date(F.col("t"), tz).alias("session_date"),
         epoch_ms_to_hhmm(F.col("t"), tz).alias("time"),
@@ -52,33 +54,30 @@ def payload_batch_bars(payloads: DataFrame, symbols: DataFrame, tz: str = "UTC",
     )
 
 
-def _outdated(chosen: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fetches older than the one whose bars are stored for their request."""
-    # One row per requested day of a batch: a short list of dates that keeps the scan to their folders.
-    days = [r.query_date for r in chosen.select("query_date").distinct().collect()]
-    last = stored.where(F.col("request_date").isin(days)).groupBy(F.col("request_date").alias("query_date"), "ticker")
-    newest = last.agg(F.max(F.struct("fetched_at", "request_id")).alias("newest"))
-    return chosen.select(*_FETCH).join(newest, ["query_date", "ticker"]).where(F.struct("fetched_at", "request_id") < F.col("newest")).select(*_FETCH)
-
-
 def start_payload_ingest(
     payloads: DataFrame, symbols: DataFrame, location: str, checkpoint: str, tz: str = "UTC"
 ) -> StreamingQuery:
     """Start the ingest; ``payloads`` is a stream in any order, ``symbols`` a static table."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = sinks.read_table(spark, location, STORED_BY_REQUEST) if sinks.path_exists(spark, location) else None
+    def add(batch: DataFrame, number: int) -> None:
+        name = batch_name(batch.sparkSession, checkpoint, number)
         batch.persist()
         try:
-            sinks.replace_sessions(payload_batch_bars(batch, symbols, tz, stored), location, STORED_BY_REQUEST, _PARTITIONS)
+            rows = payload_batch_bars(batch, symbols, tz).withColumn("batch", F.lit(name))
+            sinks.replace_sessions(rows, location, STORED_BY_REQUEST, ["batch"])
         finally:
             batch.unpersist()
 
-    return payloads.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
+    return payloads.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).start()
 
 
 def read_stored_bars(spark: SparkSession, location: str) -> DataFrame:
+    """The stored bars of the latest fetch for each request."""
     if not sinks.path_exists(spark, location):
         return spark.createDataFrame([], BARS)
-    return sinks.read_table(spark, location, STORED_BY_REQUEST).select(*BAR_COLUMNS)
+    stored = sinks.read_table(spark, location, STORED_BY_REQUEST)
+    # A response that came in two batches counts once.
+    latest_first = Window.partitionBy(*_REQUEST).orderBy(*[F.col(c).desc() for c in _FETCH])
+    fetches = stored.select(*_REQUEST, *_FETCH).distinct().withColumn("_rank", F.row_number().over(latest_first))
+    replaced = fetches.where("_rank > 1").drop("_rank")
+    return stored.join(replaced, [*_REQUEST, *_FETCH], "left_anti").select(*BAR_COLUMNS)

@@ -219,6 +219,24 @@ def test_an_older_response_that_is_read_late_changes_nothing(spark, workdir):
     assert closes == [[5.0, 6.0], [5.0, 6.0, 7.0, 8.0], [7.0, 8.0, 9.0, 9.5]]
 
 
+def test_stored_payloads_take_a_folder_per_batch_not_per_ticker(spark, workdir):
+    from barsmith.schemas import PAYLOADS
+    from barsmith.streaming.payloads import read_stored_bars, start_payload_ingest
+
+    day, at = dt.date(2025, 10, 17), dt.datetime(2025, 10, 17, 22, tzinfo=UTC)
+    bars = [(1760707800000 + 60_000 * k, 1.0, 1.0, 1.0, 2.0 + k, 1.0, None, None) for k in range(2)]
+    rows = [(f"r{k}", f"T{k}", day, at, "OK", True, bars) for k in range(50)]  # made-up responses
+    symbols = spark.createDataFrame([(f"T{k}",) for k in range(50)], "ticker string")
+    inbox, out = os.path.join(workdir, "inbox"), os.path.join(workdir, "bars")
+    for _ in range(2):  # the same responses land twice
+        spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.mode("append").parquet(inbox)
+        query = start_payload_ingest(spark.readStream.schema(PAYLOADS).parquet(inbox), symbols, out, os.path.join(workdir, "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+    assert read_stored_bars(spark, out).count() == 100
+    assert len([path for path, _, files in os.walk(out) if any(f.endswith(".parquet") for f in files)]) == 2
+
+
 def many_series(spark):
     """Made-up bars of 300 tickers in one session: an early bar off the grid, gaps, a repeated bar and missing prices."""
     rows = []
