@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from barsmith.operators import reports
 from barsmith.operators.asof import sma_as_of
 from barsmith.operators.indicators import enrich_series
-from barsmith.plans import publish
-from barsmith.schemas import BARS
+from barsmith.plans import jobs, publish
+from barsmith.schemas import BARS, STORED_BARS
 from barsmith.sources import tables
 from tests.conftest import sf_dir
 
@@ -62,8 +62,6 @@ PURE_JOBS = [
 
 
 def test_batch_jobs_plan_no_python_no_pairwise_joins(spark):
-    from barsmith.plans import jobs
-
     for name in PURE_JOBS:
         plan = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
         for bad in ("Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -83,3 +81,22 @@ def test_report_lines_dealt_by_time_are_the_same_and_written_in_order(spark, wor
         for folder in glob.glob(f"{workdir}/{report}/report_file=*"):
             minutes = [int(line.split()[0]) for path in sorted(glob.glob(f"{folder}/part-*")) for line in open(path)]
             assert minutes and minutes == sorted(minutes)
+
+
+def test_written_reports_are_dealt_by_their_number_of_lines(spark, workdir, monkeypatch):
+    """A few bars that fill a whole day with lines must not meet in one task."""
+    monkeypatch.setattr(reports, "LINES_PER_RANGE", 1000)
+    received = dt.datetime(2025, 10, 16, 22)
+    rows = [(t, dt.date(2025, 10, 16), m, *[10.0 + m] * 4, 1, received) for t in [None, "", *(f"T{k}" for k in range(18))] for m in (359, 400, 400)]
+    stored = spark.createDataFrame([dict(zip([*BARS.fieldNames(), "received_at"], r)) for r in rows], STORED_BARS)
+    stored.write.parquet(f"{workdir}/minute_bars.parquet")
+
+    written = jobs.write_reports(spark, workdir)
+    averages = written.where("report = 'sma'").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in averages) == 20 * 959
+    assert max(r["count"] for r in averages) <= 2000
+
+    bars = stored.select(*BARS.fieldNames())
+    expected = reports.sma_report(bars).select("line").unionByName(reports.range_ratio_report(bars).select("line"))
+    assert Counter(written.select("line").collect()) == Counter(expected.collect())
+    assert reports.time_ranges(reports.rolling_indicators(bars.limit(0))) == (1, 1)
