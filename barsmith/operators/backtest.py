walk_forward_backtest: shuffle stored bars once and only closes after

Symptom: Choosing an average length per session shuffled far more data than it read.
Evidence: Different filters kept sessions and trades from sharing the shuffle of the stored bars (169 MB, written twice), and each length shuffled all four prices (102 MB each), though an average needs only closes.
Fix: Sessions and trades are added up in one aggregation instead of a join, so the filters no longer differ and the bars are shuffled once. Only closes go on to the averages, in backtest_sma_cross too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 1807 s, shuffle 7.57 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.79 GB, longest task 72 -> 24 s, peak JVM execution memory of a task 2116 -> 537 MB; at 6 GB of input CPU 10590 -> 9080 s, shuffle 51.55 -> 28.72 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 4.77 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 1512 -> 1210 MB; with hot keys, at 1 GB of input CPU 1949 -> 1864 s, shuffle 7.57 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.79 GB, longest task 65 -> 21 s, peak JVM execution memory of a task 2116 -> 537 MB.

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.grid import on_grid
 from barsmith.operators.candles import SAME, apply_corrections
-from barsmith.operators.indicators import SMA_BARS, enrich_series
-from barsmith.schemas import BAR_COLUMNS
+from barsmith.operators.indicators import PRICE_COLUMNS, SERIES_KEY, SMA_BARS, enrich_series
 
 SMA_LENGTHS = (9, 21, 50)
 PAST_SESSIONS = 5
 TIED = 1e-9  # gains this close to the greatest are as good
 
 
+def _closes(stored: DataFrame) -> DataFrame:
+    """The corrected bars with their closes only: an average needs no other price, so none is shuffled."""
+    unused = {c: F.lit(None).cast("double") for c in PRICE_COLUMNS if c != "close"}
+    return apply_corrections(stored).select(*SERIES_KEY, "time", "close").withColumns(unused)
+
+
 def backtest_sma_cross(stored: DataFrame, sma_bars: int = SMA_BARS) -> DataFrame:
     """One row per trade on the corrected bars, each (stock, session_date) traded alone.
 
@@ -30,7 +35,7 @@ def backtest_sma_cross(stored: DataFrame, sma_bars: int = SMA_BARS) -> DataFrame
     All windows share one shuffle and one sort.
     """
     # Corrected bars have one row per minute, so no minute needs capping first.
-    enriched = enrich_series(apply_corrections(stored).select(*BAR_COLUMNS), sma_bars, cap_before_shuffle=False)
+    enriched = enrich_series(_closes(stored), sma_bars, cap_before_shuffle=False)
     rows = enriched.where("close IS NOT NULL AND NOT isnan(close) AND sma21 IS NOT NULL").select("stock", "session_date", "time", "close", "sma21")
     session = Window.partitionBy("stock", "session_date").orderBy("time")
     level = F.abs(F.col("close") - F.col("sma21")) <= SAME * F.abs("close")
@@ -65,16 +70,18 @@ def walk_forward_backtest(stored: DataFrame, lengths: Sequence[int] = SMA_LENGTH
     A stock's sessions are the days on which it has a grid bar with a close; the first ``past_sessions`` of them only teach.  The
     smallest of equally good lengths is taken.  Trades without a gain are counted but add nothing.  Only one row per session and
     length crosses sessions, so later sessions never change earlier rows.
+
+    Filters on single bars stay above the corrections, so that sessions and all lengths share one shuffle of the stored bars.
     """
-    gains = None
+    traded = F.bool_or(on_grid("time") & F.col("close").isNotNull() & ~F.isnan("close"))
+    sessions = apply_corrections(stored).groupBy(F.col("ticker").alias("stock"), "session_date").agg(traded.alias("_traded")).where("_traded")
+    tried = sessions.select("stock", "session_date", F.explode(F.array(*map(F.lit, lengths))).alias("sma_bars"), F.lit(0).cast("long").alias("trades"), F.lit(0.0).alias("gain"))
+    # Trades without a stock or a session date belong to no session.
+    known = F.col("stock").isNotNull() & F.col("session_date").isNotNull()
     for n in lengths:
-        own = backtest_sma_cross(stored, n).groupBy("stock", "session_date").agg(F.count("*").alias("trades"), F.sum("gain").alias("gain"))
-        own = own.withColumn("sma_bars", F.lit(n))
-        gains = own if gains is None else gains.unionByName(own)
-    traded = apply_corrections(stored).where(on_grid("time") & F.col("close").isNotNull() & ~F.isnan("close"))
-    sessions = traded.select(F.col("ticker").alias("stock"), "session_date").distinct()
-    tried = sessions.withColumn("sma_bars", F.explode(F.array(*map(F.lit, lengths)))).join(gains, ["stock", "session_date", "sma_bars"], "left")
-    tried = tried.select("stock", "session_date", "sma_bars", F.coalesce("trades", F.lit(0)).alias("trades"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+        own = backtest_sma_cross(stored, n).select("stock", "session_date", F.lit(n).alias("sma_bars"), F.when(known, 1).otherwise(0).cast("long").alias("trades"), F.when(known, F.col("gain")).alias("gain"))
+        tried = tried.unionByName(own)
+    tried = tried.groupBy("stock", "session_date", "sma_bars").agg(F.sum("trades").alias("trades"), F.sum("gain").alias("gain"))
     order = Window.partitionBy("stock", "sma_bars").orderBy("session_date")
     learnt = tried.select("*", F.sum("gain").over(order.rowsBetween(-past_sessions, -1)).alias("past_gain"), F.row_number().over(order).alias("_place"))
     choices = F.array_sort(F.collect_list(F.struct("sma_bars", "past_gain", "trades", "gain")))

@@ -68,3 +68,17 @@ def test_lengths_are_chosen_on_past_sessions_only(spark):
         assert abs(row.past_gain - past[best]) < 1e-12 and abs(row.gain - gains[best, day(k)][1]) < 1e-12
     earlier = backtest.walk_forward_backtest(stored.where(F.col("session_date") < day(4)), lengths, 2).collect()
     assert {r.session_date: r for r in earlier} == {day(k): found[day(k)] for k in (2, 3)}
+
+
+def test_all_lengths_share_one_shuffle_of_the_stored_bars(spark, workdir):
+    at = dt.datetime(2025, 10, 1, 20, tzinfo=dt.timezone.utc)
+    # Invented closes; one stock has no name, and one bar is stored twice.
+    rows = [(t, day(k), 930 + i, 9.0, 9.0, 9.0, float(c), 1, at) for t in ("T", None) for k in range(4) for i, c in enumerate([3, 5, 2, 6, 8, 7])]
+    spark.createDataFrame([*rows, rows[0]], STORED_BARS).write.parquet(f"{workdir}/bars")
+    result = backtest.walk_forward_backtest(spark.read.parquet(f"{workdir}/bars"), (2, 3), 2)
+    found = {(r.stock, r.session_date): (r.trades, r.gain) for r in result.collect()}
+    assert set(found) == {(t, day(k)) for t in ("T", None) for k in (2, 3)}
+    assert found["T", day(2)][0] > 0 and found[None, day(2)] == (0, 0.0)  # trades without a stock don't count
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert ".open AS" not in plan  # only closes go on to the averages
